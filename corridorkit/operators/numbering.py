@@ -45,3 +45,33 @@ def number_rows(
         name, F.col("_before") + F.col("_pos") - F.col("_first")
     )
     return numbered.drop("_pid", "_pos", "_first", "_before")
+
+
+def prefix_sums(
+    df: DataFrame,
+    order: Sequence[str],
+    value: str,
+    name: str,
+    groups: Sequence[str] = (),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over the rows before each row in ``order``, per group.
+
+    Rows must be unique on (groups, order).  Same scheme as :func:`number_rows`: a range
+    partitioning on (groups, order), a running sum inside each partition slice, and the
+    totals of earlier partitions of the group from a small broadcast table.
+    """
+    spark = df.sparkSession
+    work_dir(spark)
+    keys = [*groups, *order]
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    inside = Window.partitionBy(*groups, "_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    totals = ranged.groupBy("_pid", *groups).agg(F.sum(value).alias("_tot"))
+    w = Window.partitionBy(*groups).orderBy("_pid") if groups else Window.orderBy("_pid")
+    offsets = totals.withColumn(
+        "_before", F.coalesce(F.sum("_tot").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).select("_pid", *groups, "_before")
+    out = local.join(F.broadcast(offsets), ["_pid", *groups])
+    return out.withColumn(name, F.col("_before") + F.col("_local")).drop("_pid", "_local", "_before")
