@@ -42,8 +42,13 @@ class ModelSettings:
 
 
 def with_vector(df: DataFrame) -> DataFrame:
-    """Add the model input ``features`` vector: [b1..b7, b10] as 32-bit floats."""
-    return df.withColumn("features", array_to_vector(feature_array()))
+    """Add the model input ``features`` vector: [b1..b7, b10] as 32-bit floats.
+
+    A missing band (possible on corridor cells whose scene lacks a band) enters as NaN,
+    which tree models route the same way every time, so such rows are still scored.
+    """
+    filled = F.transform(feature_array(), lambda v: F.coalesce(v, F.lit(float("nan")).cast("float")))
+    return df.withColumn("features", array_to_vector(filled))
 
 
 def fit_input(train: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:

@@ -477,7 +477,7 @@ def stream_pixel_ingest(spark: SparkSession, base: str, state: str | None = None
     from corridorkit.streaming import pixel_ingest
 
     state = state or new_run_dir(spark, "stream_pixel_ingest")
-    pixel_ingest.ingest(spark, f"{base.rstrip('/')}/pixels.parquet", state)
+    pixel_ingest.ingest(spark, base, state, "pixels.parquet")
     return pixel_ingest.compact(spark, state, 0)
 
 
@@ -486,7 +486,7 @@ def stream_stage_status(spark: SparkSession, base: str, state: str | None = None
     from corridorkit.streaming import stage_status
 
     state = state or new_run_dir(spark, "stream_stage_status")
-    return stage_status.run_board(spark, f"{base.rstrip('/')}/stage_log.parquet", state)
+    return stage_status.run_board(spark, base, state, "stage_log.parquet")
 
 
 def stream_corridor_features(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:

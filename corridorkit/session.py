@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
-# Largest number of rows a metadata side (scene grids, class lists) may have before it is
-# joined by shuffle instead of by broadcast.  Grid rows are ~100 bytes, so this bounds the
-# broadcast to a few megabytes whatever the size of the imagery.
-BROADCAST_ROW_LIMIT = 200_000
+# Largest estimated size of a metadata side (scene grids, pending scene lists) that is
+# joined by broadcast; above it the join falls back to a shuffle (sort-merge) join.
+BROADCAST_BYTES_LIMIT = 64 * 1024 * 1024
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -60,14 +59,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``limit`` rows, else leave it to a shuffle join.
+def estimated_bytes(df: DataFrame) -> int:
+    """Optimizer's size estimate of ``df`` (from file sizes; no job is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The count is an action, so use this only on small metadata tables (scene grids) whose
-    row count is cheap to get; above the limit the join falls back to sort-merge.
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_BYTES_LIMIT) -> DataFrame:
+    """Broadcast ``df`` when its estimated size is at most ``limit`` bytes.
+
+    The estimate comes from the sizes of the files behind the plan, so filters only make
+    the true size smaller.  Above the limit the frame is returned unchanged and Spark
+    plans a shuffle join (adaptive execution may still broadcast it at run time when the
+    measured size turns out small).
     """
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df
 
 
 def build_session(master: str = "local[*]", partitions: int = 8, **conf: str) -> SparkSession:

@@ -7,17 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
-def stream_table(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """A Parquet file or folder read as a stream with the schema of what is there now.
+def stream_table(spark: SparkSession, folder: str, pattern: str = "*", max_files: int | None = None) -> DataFrame:
+    """Parquet files of ``folder`` whose names match ``pattern``, read as a stream.
 
-    New files dropped into a folder arrive as new micro-batches; the checkpoint records
-    which files were processed, so a restart neither loses nor repeats any of them.
+    The schema is taken from the files there now.  New files dropped into the folder
+    arrive as new micro-batches; the checkpoint records which files were processed, so a
+    restart neither loses nor repeats any of them.
     """
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    folder = folder.rstrip("/")
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def run_to_end(

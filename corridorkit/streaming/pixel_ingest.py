@@ -31,13 +31,13 @@ def reduce_pixels(rows: DataFrame) -> DataFrame:
     )
 
 
-def ingest(spark: SparkSession, source: str, state: str) -> None:
-    """Run the ingest stream from ``source`` until everything available is processed."""
+def ingest(spark: SparkSession, folder: str, state: str, pattern: str = "*") -> None:
+    """Run the ingest stream over ``folder`` (files matching ``pattern``) to the end."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         reduce_pixels(batch).write.mode("overwrite").parquet(f"{state}/changes/batch={batch_id}")
 
-    run_to_end(stream_table(spark, source), f"{state}/checkpoint", each_batch)
+    run_to_end(stream_table(spark, folder, pattern), f"{state}/checkpoint", each_batch)
 
 
 def current_pixels(spark: SparkSession, state: str) -> DataFrame:

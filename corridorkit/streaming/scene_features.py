@@ -17,7 +17,7 @@ from corridorkit.sources.tables import read_table
 from corridorkit.streaming.common import run_to_end, stream_table
 
 
-def run_scene_stream(spark: SparkSession, base: str, state: str, scenes_source: str | None = None) -> DataFrame:
+def run_scene_stream(spark: SparkSession, base: str, state: str, scenes_folder: str | None = None, pattern: str = "scenes.parquet") -> DataFrame:
     pixels = read_table(spark, base, "pixels")
     roads = read_table(spark, base, "roads")
     zones = read_table(spark, base, "zones")
@@ -30,8 +30,7 @@ def run_scene_stream(spark: SparkSession, base: str, state: str, scenes_source:
         rows.write.mode("overwrite").partitionBy("scene_id").parquet(out)
         arrived.unpersist()
 
-    source = scenes_source or f"{base.rstrip('/')}/scenes.parquet"
-    run_to_end(stream_table(spark, source), f"{state}/checkpoint", each_batch)
+    run_to_end(stream_table(spark, scenes_folder or base, pattern), f"{state}/checkpoint", each_batch)
     if not path_exists(spark, out):
         return spark.createDataFrame([], corridor.FEATURE_SCHEMA)
     return spark.read.parquet(out).select("scene_id", "r", "c", *corridor.FEATURE_COLUMNS, "label")

@@ -15,13 +15,13 @@ from corridorkit.operators.stages import stage_status_board
 from corridorkit.streaming.common import run_to_end, stream_table
 
 
-def run_board(spark: SparkSession, source: str, state: str) -> DataFrame:
+def run_board(spark: SparkSession, folder: str, state: str, pattern: str = "*") -> DataFrame:
     board_path = f"{state}/board"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(board_path)
 
     run_to_end(
-        stage_status_board(stream_table(spark, source)), f"{state}/checkpoint", each_batch, output_mode="complete"
+        stage_status_board(stream_table(spark, folder, pattern)), f"{state}/checkpoint", each_batch, output_mode="complete"
     )
     return spark.read.parquet(board_path)
