@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corridorkit.sources.feature_table import FEATURES
+from corridorkit.sources.feature_table import FEATURES, GOOD_FEATURE_ROWS_SQL
 
 CELL_KEY = ["scene_id", "r", "c"]
 
@@ -98,3 +98,30 @@ def class_balance(features: DataFrame) -> DataFrame:
         F.count(F.when(F.col("label") == 1, 1)).alias("class1"),
         F.count(F.when(F.col("label") == -1, 1)).alias("unlabelled"),
     )
+
+
+# Reference SQL (DuckDB) over the raw ``pixel_samples`` table, used by the tests.
+_EXAMPLES_SQL = GOOD_FEATURE_ROWS_SQL + """,
+ex AS (
+  SELECT *, CASE WHEN substr(md5('42:' || scene_id || ':' || CAST(r AS VARCHAR) || ':' || CAST(c AS VARCHAR)), 1, 8)
+                      < 'cccccccc' THEN 'train' ELSE 'test' END AS split
+  FROM good WHERE label IN (0, 1))
+"""
+
+TRAIN_TEST_SPLIT_SQL = _EXAMPLES_SQL + "SELECT scene_id, r, c, label, split FROM ex"
+
+SPLIT_COUNTS_SQL = _EXAMPLES_SQL + "SELECT split, label, count(*) AS n FROM ex GROUP BY split, label"
+
+LABELLED_COUNTS_SQL = GOOD_FEATURE_ROWS_SQL + """
+SELECT scene_id, count(*) FILTER (WHERE label <> -1) AS labelled, count(*) FILTER (WHERE label = -1) AS unlabelled
+FROM good GROUP BY scene_id
+"""
+
+THERMAL_BY_LABEL_SQL = GOOD_FEATURE_ROWS_SQL + """
+SELECT scene_id, label, count(*) AS n, avg(b10) AS mean_b10, avg(b4) AS mean_b4 FROM good GROUP BY scene_id, label
+"""
+
+FEATURE_LABEL_CONFLICTS_SQL = GOOD_FEATURE_ROWS_SQL + """
+SELECT scene_id, r, c, list(DISTINCT label ORDER BY label) AS labels, count(*) AS n_rows
+FROM good GROUP BY scene_id, r, c HAVING count(DISTINCT label) >= 2
+"""

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corridorkit.operators.examples import _EXAMPLES_SQL
 from corridorkit.operators.numbering import prefix_sums
 
 # Stand-in scoring rule of the metric reports: a cell is predicted road when its red
@@ -115,3 +116,45 @@ def roc_auc(preds: DataFrame, groups: Sequence[str], score: str = "score") -> Da
         *groups,
         F.when((F.col("_p") > 0) & (F.col("_q") > 0), F.col("_t") / (F.col("_p") * F.col("_q"))).alias("auc"),
     )
+
+
+# Reference SQL (DuckDB) over the raw ``pixel_samples`` table for the fixed scoring rule,
+# used by the tests.
+_THRESHOLD_SQL = _EXAMPLES_SQL + """,
+pr AS (SELECT *, CASE WHEN b4 > 0.115e0 THEN 1 ELSE 0 END AS prediction FROM ex),
+cls AS (SELECT label AS k FROM pr UNION SELECT prediction FROM pr),
+conf AS (
+  SELECT sp.split, a.k AS label, b.k AS prediction,
+         (SELECT count(*) FROM pr WHERE pr.split = sp.split AND pr.label = a.k AND pr.prediction = b.k) AS n
+  FROM (SELECT DISTINCT split FROM pr) sp, cls a, cls b),
+pc AS (
+  SELECT split, label AS k,
+         sum(n) AS support,
+         sum(n) FILTER (WHERE label = prediction) AS tp,
+         (SELECT sum(n) FROM conf c2 WHERE c2.split = conf.split AND c2.prediction = conf.label) AS predicted
+  FROM conf GROUP BY split, label)
+"""
+
+THRESHOLD_CONFUSION_SQL = _THRESHOLD_SQL + "SELECT split, label, prediction, n FROM conf"
+
+THRESHOLD_PRECISION_SQL = _THRESHOLD_SQL + """
+SELECT split, CAST(k AS INTEGER) AS label, CASE WHEN predicted = 0 THEN 0e0 ELSE tp / predicted END AS precision FROM pc
+"""
+
+THRESHOLD_F1_SQL = _THRESHOLD_SQL + """
+SELECT split, sum(tp) / sum(support) AS accuracy,
+       sum(support * CASE WHEN 2 * tp + (predicted - tp) + (support - tp) = 0 THEN 0e0
+                          ELSE 2.0 * tp / (2 * tp + (predicted - tp) + (support - tp)) END) / sum(support) AS weighted_f1
+FROM pc GROUP BY split
+"""
+
+B4_ROC_AUC_SQL = _EXAMPLES_SQL + """
+SELECT s.split,
+       CASE WHEN (SELECT count(*) FROM ex WHERE split = s.split AND label = 1) = 0
+              OR (SELECT count(*) FROM ex WHERE split = s.split AND label = 0) = 0 THEN NULL
+            ELSE (SELECT sum(CASE WHEN p.b4 > n.b4 THEN 1.0 WHEN p.b4 = n.b4 THEN 0.5 ELSE 0 END)
+                  FROM ex p JOIN ex n ON p.split = n.split AND p.label = 1 AND n.label = 0 WHERE p.split = s.split)
+                 / ((SELECT count(*) FROM ex WHERE split = s.split AND label = 1)
+                    * (SELECT count(*) FROM ex WHERE split = s.split AND label = 0)) END AS auc
+FROM (SELECT DISTINCT split FROM ex) s
+"""

@@ -185,3 +185,69 @@ def pixel_delivery_report(pixels: DataFrame) -> DataFrame:
         F.count(F.when(F.col("corrected"), 1)).alias("corrected"),
         F.sum("invalid").alias("invalid"),
     )
+
+
+# Reference SQL (DuckDB) over the raw ``pixels`` and ``scenes`` tables, used by the tests.
+_CURRENT_SQL = """
+WITH v AS (
+  SELECT p.* FROM pixels p JOIN scenes s ON p.scene_id = s.scene_id
+  WHERE p.dn IS NOT NULL AND p.dn BETWEEN 0 AND 65535
+    AND p.r >= 0 AND p.r < s.n_rows AND p.c >= 0 AND p.c < s.n_cols),
+cur AS (
+  SELECT scene_id, band, r, c,
+         arg_max(dn, (ingested_at, dn)) AS dn, max(ingested_at) AS ingested_at, count(*) AS deliveries
+  FROM v GROUP BY scene_id, band, r, c)
+"""
+
+CLEAN_PIXELS_SQL = _CURRENT_SQL + "SELECT scene_id, band, r, c, dn, ingested_at, deliveries FROM cur"
+
+CALIBRATE_PIXELS_SQL = _CURRENT_SQL + """
+SELECT scene_id, band, r, c,
+       CASE WHEN band = 'B10' THEN dn * 0.00341802e0 + 149e0
+            ELSE greatest(dn * 2.75e-5 - 0.2e0, 0e0) END AS value
+FROM cur WHERE band IN ('B1','B2','B3','B4','B5','B6','B7','B10')
+"""
+
+NON_BLANK_PIXELS_SQL = _CURRENT_SQL + """
+SELECT scene_id, r, c, CAST(count(*) AS INTEGER) AS n_positive
+FROM cur WHERE band IN ('B1','B2','B3','B4','B5','B6','B7') AND dn >= 7273
+GROUP BY scene_id, r, c
+"""
+
+BAND_STATISTICS_SQL = _CURRENT_SQL + """,
+cal AS (
+  SELECT scene_id, band, dn,
+         CASE WHEN band = 'B10' THEN dn * 0.00341802e0 + 149e0 ELSE greatest(dn * 2.75e-5 - 0.2e0, 0e0) END AS value
+  FROM cur WHERE band IN ('B1','B2','B3','B4','B5','B6','B7','B10'))
+SELECT scene_id, band, count(*) AS n, avg(value) AS mean, min(value) AS min_value, max(value) AS max_value,
+       count(*) FILTER (WHERE dn = 0) AS blank
+FROM cal GROUP BY scene_id, band
+"""
+
+REFLECTANCE_HISTOGRAM_SQL = _CURRENT_SQL + """,
+b AS (
+  SELECT scene_id, band,
+         CAST(CASE WHEN 275 * CAST(dn AS BIGINT) > 2000000 THEN (275 * CAST(dn AS BIGINT) - 2000000) // 500000 ELSE 0 END AS INTEGER) AS bin
+  FROM cur WHERE band IN ('B1','B2','B3','B4','B5','B6','B7'))
+SELECT scene_id, band, bin, bin * 0.05e0 AS lower, count(*) AS n FROM b GROUP BY scene_id, band, bin
+"""
+
+QA_FILL_CELLS_SQL = _CURRENT_SQL + "SELECT scene_id, r, c FROM cur WHERE band = 'QA_PIXEL' AND dn = 1"
+
+PIXEL_DELIVERY_REPORT_SQL = """
+WITH px AS (
+  SELECT scene_id, band, r, c, count(*) AS rows,
+         count(*) - count(DISTINCT (dn, ingested_at)) AS repeats,
+         count(DISTINCT ingested_at) > 1 AS corrected,
+         count(*) FILTER (WHERE dn IS NULL OR dn < 0 OR dn > 65535) AS invalid
+  FROM pixels GROUP BY scene_id, band, r, c)
+SELECT scene_id, band, sum(rows) AS rows, count(*) AS pixels, sum(repeats) AS repeats,
+       count(*) FILTER (WHERE corrected) AS corrected, sum(invalid) AS invalid
+FROM px GROUP BY scene_id, band
+"""
+
+STREAM_CURRENT_PIXELS_SQL = """
+SELECT scene_id, band, r, c, arg_max(dn, (ingested_at, dn)) AS dn, max(ingested_at) AS ingested_at
+FROM pixels WHERE dn IS NOT NULL AND dn BETWEEN 0 AND 65535
+GROUP BY scene_id, band, r, c
+"""

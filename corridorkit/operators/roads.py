@@ -158,3 +158,32 @@ def locate_vertices(roads: DataFrame, scenes: DataFrame) -> DataFrame:
         "scene_id", "feature_id", F.col("part").cast("int"), F.col("vertex").cast("int"),
         F.col("r").cast("int"), F.col("c").cast("int"),
     )
+
+
+# Reference SQL (DuckDB) over the raw ``roads`` table, used by the tests.
+_CURRENT_ROADS_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY feature_id ORDER BY version DESC, edited_at DESC) AS rn
+    FROM roads) WHERE rn = 1)
+"""
+
+UPSERT_ROADS_SQL = _CURRENT_ROADS_SQL + (
+    "SELECT feature_id, version, kind, epsg, parts, highway, name, edited_at FROM cur"
+)
+
+VALIDATE_ROADS_SQL = _CURRENT_ROADS_SQL + """
+SELECT feature_id, version, reason IS NULL AS ok, reason,
+       CAST(coalesce(list_sum(list_transform(parts, lambda p: len(p))), 0) AS INTEGER) AS n_vertices
+FROM (
+  SELECT *,
+         CASE WHEN parts IS NULL OR len(parts) = 0 OR list_min(list_transform(parts, lambda p: len(p))) < 2 THEN 'geometry'
+              WHEN kind IS NULL OR kind NOT IN ('LineString', 'MultiLineString') THEN 'kind'
+              WHEN NOT (epsg IN (4326, 3857) OR epsg BETWEEN 32601 AND 32660 OR epsg BETWEEN 32701 AND 32760) THEN 'crs'
+         END AS reason
+  FROM cur)
+"""
+
+RENUMBER_ROADS_SQL = _CURRENT_ROADS_SQL + """
+SELECT row_number() OVER (ORDER BY feature_id) - 1 AS id, feature_id, epsg, parts FROM cur
+"""

@@ -135,3 +135,45 @@ def lonlat_boxes(scenes: DataFrame, pad_share: float = 0.2, pad_deg: float = 0.0
         (F.col("lo_x") - px).alias("xmin"), (F.col("lo_y") - py).alias("ymin"),
         (F.col("hi_x") + px).alias("xmax"), (F.col("hi_y") + py).alias("ymax"),
     )
+
+
+# Reference SQL (DuckDB) over the raw ``scenes`` table, used by the tests.
+SCENE_LATENCY_SQL = """
+SELECT scene_id, (epoch_us(arrived_at) - epoch_us(acquired_at)) / 3600000000.0 AS lag_hours
+FROM scenes
+"""
+
+SCENE_EXTENTS_SQL = """
+SELECT scene_id, epsg,
+       least(x0, x0 + n_cols * dx) AS xmin, least(y0, y0 + n_rows * dy) AS ymin,
+       greatest(x0, x0 + n_cols * dx) AS xmax, greatest(y0, y0 + n_rows * dy) AS ymax
+FROM scenes
+"""
+
+VALIDATE_SCENES_SQL = """
+WITH r AS (
+  SELECT scene_id,
+         CASE WHEN rot_x <> 0 OR rot_y <> 0 THEN 'rotation'
+              WHEN NOT (epsg BETWEEN 32601 AND 32660 OR epsg BETWEEN 32701 AND 32760) THEN 'crs'
+              WHEN NOT (dx > 0 AND dy < 0 AND dx = -dy) THEN 'cell'
+              WHEN n_cols < 1 OR n_rows < 1 THEN 'size' END AS reason
+  FROM scenes)
+SELECT scene_id, reason IS NULL AS ok, reason FROM r
+"""
+
+SCENE_OVERLAPS_SQL = """
+WITH v AS (
+  SELECT scene_id, epsg,
+         least(x0, x0 + n_cols * dx) AS xmin, least(y0, y0 + n_rows * dy) AS ymin,
+         greatest(x0, x0 + n_cols * dx) AS xmax, greatest(y0, y0 + n_rows * dy) AS ymax
+  FROM scenes
+  WHERE rot_x = 0 AND rot_y = 0 AND (epsg BETWEEN 32601 AND 32660 OR epsg BETWEEN 32701 AND 32760)
+    AND dx > 0 AND dy < 0 AND dx = -dy AND n_cols >= 1 AND n_rows >= 1),
+p AS (
+  SELECT a.scene_id AS scene_a, b.scene_id AS scene_b, a.epsg,
+         (least(a.xmax, b.xmax) - greatest(a.xmin, b.xmin)) * (least(a.ymax, b.ymax) - greatest(a.ymin, b.ymin)) AS overlap_m2,
+         (a.xmax - a.xmin) * (a.ymax - a.ymin) AS area_a, (b.xmax - b.xmin) * (b.ymax - b.ymin) AS area_b
+  FROM v a JOIN v b ON a.epsg = b.epsg AND a.scene_id < b.scene_id
+   AND a.xmin < b.xmax AND b.xmin < a.xmax AND a.ymin < b.ymax AND b.ymin < a.ymax)
+SELECT scene_a, scene_b, epsg, overlap_m2, overlap_m2 / area_a AS share_a, overlap_m2 / area_b AS share_b FROM p
+"""

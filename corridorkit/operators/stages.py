@@ -70,3 +70,48 @@ def stage_status_board(stage_log: DataFrame) -> DataFrame:
         F.max(F.struct("started_at", "run_id", "status"))["status"].alias("status"),
         F.max(F.when(F.col("status") == "done", F.col("finished_at"))).alias("last_done_at"),
     )
+
+
+# Reference SQL (DuckDB) over the raw ``scenes`` and ``stage_log`` tables, used by the tests.
+STAGE_RUN_SUMMARY_SQL = """
+SELECT stage, count(*) AS runs,
+       count(*) FILTER (WHERE status = 'done') AS done,
+       count(*) FILTER (WHERE status = 'failed') AS failed,
+       count(*) FILTER (WHERE status = 'started') AS stopped,
+       count(DISTINCT scene_id) AS scenes,
+       avg((epoch_us(finished_at) - epoch_us(started_at)) / 1e6) FILTER (WHERE status = 'done') AS mean_seconds,
+       max((epoch_us(finished_at) - epoch_us(started_at)) / 1e6) FILTER (WHERE status = 'done') AS max_seconds
+FROM stage_log GROUP BY stage
+"""
+
+PENDING_CORRIDOR_SCENES_SQL = """
+WITH runs AS (
+  SELECT scene_id, status,
+         row_number() OVER (PARTITION BY scene_id ORDER BY started_at DESC, run_id DESC) AS rn
+  FROM stage_log WHERE stage = 'corridor_features')
+SELECT s.scene_id, l.status AS last_status
+FROM scenes s LEFT JOIN runs l ON l.scene_id = s.scene_id AND l.rn = 1
+WHERE NOT EXISTS (SELECT 1 FROM stage_log d WHERE d.scene_id = s.scene_id
+                  AND d.stage = 'corridor_features' AND d.status = 'done')
+"""
+
+RESTART_PLAN_SQL = """
+WITH st(stage, ord) AS (VALUES ('align_roads', 1), ('corridor_features', 2), ('compare_classifiers', 3)),
+todo AS (
+  SELECT s.scene_id, st.stage, st.ord FROM scenes s, st
+  WHERE NOT EXISTS (SELECT 1 FROM stage_log d WHERE d.scene_id = s.scene_id AND d.stage = st.stage AND d.status = 'done')),
+first AS (SELECT scene_id, arg_min(stage, ord) AS next_stage FROM todo GROUP BY scene_id)
+SELECT f.scene_id, f.next_stage,
+       (SELECT count(*) FROM stage_log l WHERE l.scene_id = f.scene_id AND l.stage = f.next_stage AND l.status <> 'done') AS reruns
+FROM first f
+"""
+
+STAGE_STATUS_BOARD_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY scene_id, stage ORDER BY started_at DESC, run_id DESC) AS rn
+  FROM stage_log)
+SELECT scene_id, stage, count(*) AS runs,
+       max(CASE WHEN rn = 1 THEN status END) AS status,
+       max(finished_at) FILTER (WHERE status = 'done') AS last_done_at
+FROM ranked GROUP BY scene_id, stage
+"""

@@ -54,3 +54,30 @@ def scene_completeness(scenes: DataFrame, listing: DataFrame) -> DataFrame:
         missing.alias("missing"),
         (F.size(missing) == 0).alias("complete"),
     )
+
+
+# Reference SQL (DuckDB) over the raw ``band_files`` and ``scenes`` tables, used by the tests.
+BAND_CATALOG_SQL = r"""
+WITH f AS (
+  SELECT path, regexp_extract(path, '([^/]+)/[^/]+$', 1) AS folder,
+         regexp_extract(regexp_extract(path, '[^/]+$', 0), '(?i)_B([0-9]+)\.TIF$', 1) AS digits
+  FROM band_files WHERE path LIKE '%/%')
+SELECT folder AS scene_id, 'B' || digits AS band, min(path) AS path
+FROM f WHERE digits <> '' GROUP BY folder, digits
+"""
+
+SCENE_COMPLETENESS_SQL = r"""
+WITH req(band, ord) AS (VALUES ('B1',1),('B2',2),('B3',3),('B4',4),('B5',5),('B6',6),('B7',7),('B10',8)),
+f AS (
+  SELECT DISTINCT regexp_extract(path, '([^/]+)/[^/]+$', 1) AS scene_id,
+         'B' || regexp_extract(regexp_extract(path, '[^/]+$', 0), '(?i)_B([0-9]+)\.TIF$', 1) AS band
+  FROM band_files WHERE path LIKE '%/%'
+    AND regexp_extract(regexp_extract(path, '[^/]+$', 0), '(?i)_B([0-9]+)\.TIF$', 1) <> ''),
+m AS (
+  SELECT s.scene_id, req.band, req.ord, f.band IS NOT NULL AS present
+  FROM scenes s CROSS JOIN req LEFT JOIN f ON f.scene_id = s.scene_id AND f.band = req.band)
+SELECT scene_id, CAST(count(*) FILTER (WHERE present) AS INTEGER) AS n_bands,
+       coalesce(list(band ORDER BY ord) FILTER (WHERE NOT present), []) AS missing,
+       count(*) FILTER (WHERE NOT present) = 0 AS complete
+FROM m GROUP BY scene_id
+"""

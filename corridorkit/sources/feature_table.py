@@ -74,3 +74,26 @@ def feature_quarantine(raw: DataFrame) -> DataFrame:
 def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a delivered feature CSV with a header, every column as text."""
     return spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+
+
+# Reference SQL (DuckDB) over the raw ``pixel_samples`` table, used by the tests.
+GOOD_FEATURE_ROWS_SQL = """
+WITH t AS (
+  SELECT scene_id,
+         TRY_CAST(trim(osm_rds_idx_x) AS INTEGER) AS r, TRY_CAST(trim(osm_rds_idx_y) AS INTEGER) AS c,
+""" + ",\n".join(
+    f"         CASE WHEN {b} IS NULL OR trim({b}) = '' OR lower(trim({b})) = 'nan' THEN NULL "
+    f"ELSE TRY_CAST(trim({b}) AS DOUBLE) END AS {b}"
+    for b in FEATURES
+) + """,
+         CASE trim(label) WHEN '-1' THEN -1 WHEN '-1.0' THEN -1 WHEN '0' THEN 0 WHEN '0.0' THEN 0
+                          WHEN '1' THEN 1 WHEN '1.0' THEN 1 END AS label
+  FROM pixel_samples),
+good AS (
+  SELECT DISTINCT scene_id, r, c, b1, b2, b3, b4, b5, b6, b7, b10, label FROM t
+  WHERE scene_id IS NOT NULL AND r IS NOT NULL AND c IS NOT NULL AND label IS NOT NULL
+    AND b1 IS NOT NULL AND b2 IS NOT NULL AND b3 IS NOT NULL AND b4 IS NOT NULL
+    AND b5 IS NOT NULL AND b6 IS NOT NULL AND b7 IS NOT NULL AND b10 IS NOT NULL)
+"""
+
+LOAD_FEATURE_TABLE_SQL = GOOD_FEATURE_ROWS_SQL + "SELECT * FROM good"
