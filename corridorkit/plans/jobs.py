@@ -23,14 +23,14 @@ from corridorkit.operators import (
     stages,
     zones,
 )
-from corridorkit.session import new_run_dir, path_exists
+from corridorkit.session import new_run_dir, path_exists, tune
 from corridorkit.sources import band_catalog as catalog
 from corridorkit.sources import feature_table
 from corridorkit.sources.tables import read_table
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return read_table(spark, base, name)
+    return read_table(tune(spark), base, name)
 
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:

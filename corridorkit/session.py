@@ -59,6 +59,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+# Session settings the jobs rely on.  Constraint propagation infers filters from every
+# derived column; on the geometry plans here (many computed grid columns, higher-order
+# functions) that inference costs far more optimizer time than it saves at run time.
+JOB_SETTINGS = {
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply :data:`JOB_SETTINGS` to the session (runtime SQL settings only)."""
+    for key, value in JOB_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    return spark
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Optimizer's size estimate of ``df`` (from file sizes; no job is run)."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -93,6 +109,6 @@ def build_session(master: str = "local[*]", partitions: int = 8, **conf: str) ->
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in {**JOB_SETTINGS, **{k.replace("__", "."): v for k, v in conf.items()}}.items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
