@@ -26,24 +26,38 @@ def min_part_size(parts: Column) -> Column:
     return F.array_min(F.transform(parts, lambda p: F.coalesce(F.size(p), F.lit(0))))
 
 
-def bbox_struct(parts: Column) -> Column:
+def bbox_struct(parts: Column | str) -> Column:
     """struct<xmin, ymin, xmax, ymax> over all vertices of all parts, in one pass.
 
     Null for null parts; +/-infinity bounds for parts without vertices.
     """
-    inf = float("inf")
-    init = F.struct(
-        F.lit(inf).alias("xmin"), F.lit(inf).alias("ymin"), F.lit(-inf).alias("xmax"), F.lit(-inf).alias("ymax")
-    )
-    return F.aggregate(
-        F.flatten(parts),
-        init,
-        lambda acc, p: F.struct(
-            F.least(acc["xmin"], p["x"]).alias("xmin"),
-            F.least(acc["ymin"], p["y"]).alias("ymin"),
-            F.greatest(acc["xmax"], p["x"]).alias("xmax"),
-            F.greatest(acc["ymax"], p["y"]).alias("ymax"),
-        ),
+    text = parts if isinstance(parts, str) else None
+    if text is None:
+        inf = float("inf")
+        init = F.struct(
+            F.lit(inf).alias("xmin"), F.lit(inf).alias("ymin"), F.lit(-inf).alias("xmax"), F.lit(-inf).alias("ymax")
+        )
+        return F.aggregate(
+            F.flatten(parts),
+            init,
+            lambda acc, p: F.struct(
+                F.least(acc["xmin"], p["x"]).alias("xmin"),
+                F.least(acc["ymin"], p["y"]).alias("ymin"),
+                F.greatest(acc["xmax"], p["x"]).alias("xmax"),
+                F.greatest(acc["ymax"], p["y"]).alias("ymax"),
+            ),
+        )
+    return F.expr(bbox_sql(text))
+
+
+def bbox_sql(parts: str) -> str:
+    """SQL text of :func:`bbox_struct` for a parts expression given as SQL."""
+    return (
+        f"aggregate(flatten({parts}), "
+        "named_struct('xmin', double('Infinity'), 'ymin', double('Infinity'), "
+        "'xmax', double('-Infinity'), 'ymax', double('-Infinity')), "
+        "(acc, p) -> named_struct('xmin', least(acc.xmin, p.x), 'ymin', least(acc.ymin, p.y), "
+        "'xmax', greatest(acc.xmax, p.x), 'ymax', greatest(acc.ymax, p.y)))"
     )
 
 
@@ -52,6 +66,16 @@ def bbox(box: str, prefix: str = "") -> list[Column]:
     return [F.col(f"{box}.{b}").alias(f"{prefix}{b}") for b in ("xmin", "ymin", "xmax", "ymax")]
 
 
+def segments_sql(part: str) -> str:
+    """SQL text: consecutive vertex pairs of one part as array<struct<x1, y1, x2, y2>>."""
+    return (
+        f"CASE WHEN size({part}) >= 2 THEN zip_with(slice({part}, 1, size({part}) - 1), "
+        f"slice({part}, 2, size({part}) - 1), "
+        "(a, b) -> named_struct('x1', a.x, 'y1', a.y, 'x2', b.x, 'y2', b.y)) "
+        "ELSE CAST(array() AS array<struct<x1:double,y1:double,x2:double,y2:double>>) END"
+    )
+
+
 def segments(part: Column) -> Column:
     """Consecutive vertex pairs of one part as ``array<struct<x1, y1, x2, y2>>``."""
     n = F.size(part)
@@ -64,7 +88,7 @@ def segments(part: Column) -> Column:
                 a["x"].alias("x1"), a["y"].alias("y1"), b["x"].alias("x2"), b["y"].alias("y2")
             ),
         ),
-    ).otherwise(F.array().cast(f"array<struct<x1:double,y1:double,x2:double,y2:double>>"))
+    ).otherwise(F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>"))
 
 
 def planar_length(parts: Column) -> Column:

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corridorkit.functions.geometry import segments
+from corridorkit.functions.geometry import segments_sql
 
 GRID = ("x0", "y0", "dx", "dy", "n_cols", "n_rows")
 
@@ -30,56 +30,53 @@ GRID = ("x0", "y0", "dx", "dy", "n_cols", "n_rows")
 def _grid_segments(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per segment with endpoints in grid units (u1, v1, u2, v2)."""
     parts = df.select(*keys, *GRID, F.explode("parts").alias("_pts"))
-    segs = parts.select(*keys, *GRID, F.explode(segments(F.col("_pts"))).alias("s"))
-    return segs.select(
+    segs = parts.select(*keys, *GRID, F.explode(F.expr(segments_sql("_pts"))).alias("s"))
+    return segs.selectExpr(
         *keys, "n_cols", "n_rows",
-        ((F.col("s.x1") - F.col("x0")) / F.col("dx")).alias("u1"),
-        ((F.col("s.y1") - F.col("y0")) / F.col("dy")).alias("v1"),
-        ((F.col("s.x2") - F.col("x0")) / F.col("dx")).alias("u2"),
-        ((F.col("s.y2") - F.col("y0")) / F.col("dy")).alias("v2"),
+        "(s.x1 - x0) / dx AS u1", "(s.y1 - y0) / dy AS v1",
+        "(s.x2 - x0) / dx AS u2", "(s.y2 - y0) / dy AS v2",
     )
 
 
 def segment_cells(segs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cells inside the grid touched by each segment: (keys..., r, c), possibly repeated."""
-    u1, v1, u2, v2 = F.col("u1"), F.col("v1"), F.col("u2"), F.col("v2")
-    fwd = u1 <= u2
-    s = segs.select(
-        *keys, "n_cols", "n_rows",
-        F.least(u1, u2).alias("ua"), F.greatest(u1, u2).alias("ub"),
-        F.when(fwd, v1).otherwise(v2).alias("va"), F.when(fwd, v2).otherwise(v1).alias("vb"),
+    """Cells inside the grid touched by each segment: (keys..., r, c), possibly repeated.
+
+    Per segment, ordered so that ua <= ub: the columns floor(ua)..floor(ub) clamped to
+    the grid; per column, the piece of the segment with u in [c, c + 1) spans v from
+    v_lo (at its left end) to v_hi (at its right end, which is open unless the segment
+    itself ends inside the column).  At an open end the row reached from below is
+    ceil(v) - 1 and the row reached from above is floor(v).
+    """
+    k = list(keys)
+    s = segs.selectExpr(
+        *k, "n_cols", "n_rows",
+        "least(u1, u2) AS ua", "greatest(u1, u2) AS ub",
+        "CASE WHEN u1 <= u2 THEN v1 ELSE v2 END AS va", "CASE WHEN u1 <= u2 THEN v2 ELSE v1 END AS vb",
+    ).where(
+        "greatest(floor(ua), 0) <= least(floor(ub), n_cols - 1) "
+        "AND floor(least(va, vb)) <= n_rows - 1 AND floor(greatest(va, vb)) >= 0"
     )
-    c_lo = F.greatest(F.floor("ua"), F.lit(0))
-    c_hi = F.least(F.floor("ub"), F.col("n_cols") - 1)
-    rows_off = (F.floor(F.least("va", "vb")) > F.col("n_rows") - 1) | (F.floor(F.greatest("va", "vb")) < 0)
-    s = s.where((c_lo <= c_hi) & ~rows_off).withColumn("c", F.explode(F.sequence(c_lo, c_hi)))
-
-    ua, ub, va, vb, c = F.col("ua"), F.col("ub"), F.col("va"), F.col("vb"), F.col("c")
-    vertical = ub == ua
-    slope = F.try_divide(vb - va, ub - ua)
-    u_lo = F.greatest(c.cast("double"), ua)
-    v_lo = F.when(u_lo == ua, va).otherwise(va + slope * (u_lo - ua))
-    hi_in = ub < c + 1  # the piece ends inside the column, at the segment's own end
-    v_hi = F.when(hi_in, vb).otherwise(va + slope * (c + 1 - ua))
-    s = s.withColumn("_vlo", v_lo).withColumn("_vhi", v_hi)
-    vl, vh = F.col("_vlo"), F.col("_vhi")
-    r_min = (
-        F.when(vertical, F.floor(F.least(va, vb)))
-        .when(hi_in, F.floor(F.least(vl, vh)))
-        .when(vh > vl, F.floor(vl))
-        .otherwise(F.floor(vh))
+    s = s.selectExpr(*k, "n_rows", "ua", "ub", "va", "vb",
+                     "explode(sequence(greatest(floor(ua), 0), least(floor(ub), n_cols - 1))) AS c")
+    s = s.selectExpr(
+        *k, "n_rows", "ua", "ub", "va", "vb", "c",
+        "ub = ua AS vertical",
+        "ub < c + 1 AS hi_in",
+        "CASE WHEN greatest(CAST(c AS DOUBLE), ua) = ua THEN va "
+        "ELSE va + try_divide(vb - va, ub - ua) * (greatest(CAST(c AS DOUBLE), ua) - ua) END AS vl",
+        "CASE WHEN ub < c + 1 THEN vb ELSE va + try_divide(vb - va, ub - ua) * (c + 1 - ua) END AS vh",
     )
-    # at an open right end the row reached from below is ceil(v) - 1
-    r_max = (
-        F.when(vertical, F.floor(F.greatest(va, vb)))
-        .when(hi_in, F.floor(F.greatest(vl, vh)))
-        .when(vh > vl, F.ceil(vh) - 1)
-        .otherwise(F.floor(vl))
+    s = s.selectExpr(
+        *k, "n_rows", "c",
+        "CASE WHEN vertical THEN floor(least(va, vb)) WHEN hi_in THEN floor(least(vl, vh)) "
+        "WHEN vh > vl THEN floor(vl) ELSE floor(vh) END AS r_min",
+        "CASE WHEN vertical THEN floor(greatest(va, vb)) WHEN hi_in THEN floor(greatest(vl, vh)) "
+        "WHEN vh > vl THEN ceil(vh) - 1 ELSE floor(vl) END AS r_max",
+    ).where("greatest(r_min, 0) <= least(r_max, n_rows - 1)")
+    return s.selectExpr(
+        *k, "explode(sequence(CAST(greatest(r_min, 0) AS INT), CAST(least(r_max, n_rows - 1) AS INT))) AS r",
+        "CAST(c AS INT) AS c",
     )
-    r_lo = F.greatest(r_min, F.lit(0))
-    r_hi = F.least(r_max, F.col("n_rows") - 1)
-    s = s.where(r_lo <= r_hi).withColumn("r", F.explode(F.sequence(r_lo, r_hi)))
-    return s.select(*keys, F.col("r").cast("int").alias("r"), F.col("c").cast("int").alias("c"))
 
 
 def line_cells(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,29 +85,30 @@ def line_cells(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def polygon_interior_cells(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cells whose centre lies inside the polygon by the even-odd rule over all rings."""
-    segs = _grid_segments(df, keys)
-    lo, hi = F.least("v1", "v2"), F.greatest("v1", "v2")
-    r_lo = F.greatest(F.ceil(lo - 0.5), F.lit(0))
-    r_hi = F.least(F.ceil(hi - 0.5) - 1, F.col("n_rows") - 1)
-    cross = segs.where((F.col("v1") != F.col("v2")) & (r_lo <= r_hi)).withColumn(
-        "r", F.explode(F.sequence(r_lo, r_hi))
+    """Cells whose centre lies inside the polygon by the even-odd rule over all rings.
+
+    An edge crosses the centre line of row r when min v <= r + 0.5 < max v; the crossings
+    of one (feature, row), sorted, pair up into runs [a, b) of centres c + 0.5 that are
+    inside, that is columns ceil(a - 0.5) .. ceil(b - 0.5) - 1.
+    """
+    k = list(keys)
+    segs = _grid_segments(df, keys).where(
+        "v1 != v2 AND greatest(ceil(least(v1, v2) - 0.5), 0) <= least(ceil(greatest(v1, v2) - 0.5) - 1, n_rows - 1)"
+    )
+    cross = segs.selectExpr(
+        *k, "n_cols", "u1", "v1", "u2", "v2",
+        "explode(sequence(greatest(ceil(least(v1, v2) - 0.5), 0), least(ceil(greatest(v1, v2) - 0.5) - 1, n_rows - 1))) AS r",
+    ).selectExpr(*k, "n_cols", "r", "u1 + try_divide((r + 0.5 - v1) * (u2 - u1), v2 - v1) AS u")
+    rows = cross.groupBy(*k, "n_cols", "r").agg(F.sort_array(F.collect_list("u")).alias("_u"))
+    spans = rows.where("size(_u) >= 2").selectExpr(
+        *k, "n_cols", "r",
+        "explode(transform(sequence(0, CAST(floor(size(_u) / 2) AS INT) - 1), "
+        "i -> named_struct('a', _u[2 * i], 'b', _u[2 * i + 1]))) AS span",
+    ).where("greatest(ceil(span.a - 0.5), 0) <= least(ceil(span.b - 0.5) - 1, n_cols - 1)")
+    return spans.selectExpr(
+        *k, "CAST(r AS INT) AS r",
+        "explode(sequence(CAST(greatest(ceil(span.a - 0.5), 0) AS INT), CAST(least(ceil(span.b - 0.5) - 1, n_cols - 1) AS INT))) AS c",
     )
-    u_at = F.col("u1") + F.try_divide((F.col("r") + 0.5 - F.col("v1")) * (F.col("u2") - F.col("u1")), F.col("v2") - F.col("v1"))
-    rows = cross.groupBy(*keys, "n_cols", "r").agg(F.sort_array(F.collect_list(u_at)).alias("_u"))
-    spans = rows.select(
-        *keys, "n_cols", "r",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.floor(F.size("_u") / 2).cast("int") - 1),
-                lambda i: F.struct(F.col("_u")[2 * i].alias("a"), F.col("_u")[2 * i + 1].alias("b")),
-            )
-        ).alias("span"),
-    ).where(F.size("_u") >= 2)
-    c_lo = F.greatest(F.ceil(F.col("span.a") - 0.5), F.lit(0))
-    c_hi = F.least(F.ceil(F.col("span.b") - 0.5) - 1, F.col("n_cols") - 1)
-    filled = spans.where(c_lo <= c_hi).select(*keys, "r", F.explode(F.sequence(c_lo, c_hi)).alias("c"))
-    return filled.select(*keys, F.col("r").cast("int").alias("r"), F.col("c").cast("int").alias("c"))
 
 
 def polygon_cells(df: DataFrame, keys: Sequence[str]) -> DataFrame:
