@@ -443,16 +443,19 @@ def classify_corridor_cells(spark: SparkSession, base: str, out: str | None = No
     return _write(preds, f"{out}/predictions", ["scene_id"]).select("scene_id", "r", "c", "p1", "prediction")
 
 
-def _compared(spark: SparkSession, base: str) -> DataFrame:
+def _compared(spark: SparkSession, base: str, model_dir: str | None = None) -> DataFrame:
     ex = examples.examples(_features(spark, base)).persist()
     models = classify.fit_models(ex.where(F.col("split") == "train"))
+    if model_dir is not None:
+        for name, model in models.items():
+            model.write().overwrite().save(f"{model_dir}/{name}")
     return classify.model_predictions(models, ex)
 
 
 def compare_classifiers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Fit the three classifiers on one split; write and return their metrics on both splits."""
+    """Fit the three classifiers on one split; save them; write and return their metrics."""
     out = out or new_run_dir(spark, "compare_classifiers")
-    preds = _write(_compared(spark, base), f"{out}/predictions")
+    preds = _write(_compared(spark, base, f"{out}/models"), f"{out}/predictions")
     return _write(classify.compare_metrics(preds), f"{out}/metrics")
 
 
