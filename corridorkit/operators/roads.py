@@ -10,7 +10,7 @@ from corridorkit.functions.geometry import bbox, bbox_struct, min_part_size, ver
 from corridorkit.operators.numbering import number_rows
 from corridorkit.operators.scenes import extent_columns, lonlat_boxes, valid_grids
 from corridorkit.operators.spatial import bbox_pairs
-from corridorkit.session import bounded_broadcast
+from corridorkit.session import bounded_broadcast, work_dir
 
 ROAD_COLUMNS = ("feature_id", "version", "kind", "epsg", "parts", "highway", "name", "edited_at")
 LINE_KINDS = ("LineString", "MultiLineString")
@@ -123,7 +123,11 @@ def road_scene_pairs(usable: DataFrame, scenes: DataFrame, extra: tuple[str, ...
         (F.col("_b.xmin") <= F.col("s_xmax")) & (F.col("s_xmin") <= F.col("_b.xmax"))
         & (F.col("_b.ymin") <= F.col("s_ymax")) & (F.col("s_ymin") <= F.col("_b.ymax"))
     )
-    return moved.where(meets).drop("_b")
+    # Materialized in the shared checkpoint folder: the pairs are small next to the
+    # pixels, and every later step then plans against a plain scan instead of the
+    # projection expressions.
+    work_dir(usable.sparkSession)
+    return moved.where(meets).drop("_b").checkpoint()
 
 
 def align_roads(roads: DataFrame, scenes: DataFrame) -> DataFrame:
