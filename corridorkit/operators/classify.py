@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corridorkit.operators import metrics
-from corridorkit.operators.examples import _EXAMPLES_SQL, CELL_KEY, examples, feature_array
+from corridorkit.operators.examples import _EXAMPLES_SQL, CELL_KEY, feature_array
 from corridorkit.sources.feature_table import FEATURES
 
 FIT_PARTITIONS = 8
@@ -207,22 +207,3 @@ def compare_metrics(preds: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in names])).alias("m"),
     )
     return stacked.select(*groups, "m.metric", "m.value")
-
-
-def split_examples(table: DataFrame) -> DataFrame:
-    return examples(table)
-
-
-# Reference SQL (DuckDB) for the closed-form naive Bayes, used by the tests.
-NAIVE_BAYES_PARAMETERS_SQL = _EXAMPLES_SQL + """,
-tr AS (SELECT * FROM ex WHERE split = 'train'),
-pk AS (
-  SELECT label, count(*) AS n_k,
-""" + ",\n".join(f"         sum(CAST(CAST({b} AS FLOAT) AS DOUBLE)) AS s_{b}" for b in FEATURES) + """
-  FROM tr GROUP BY label),
-tot AS (SELECT sum(n_k) AS n, count(*) AS k FROM pk),
-long AS (
-""" + "\n  UNION ALL\n".join(f"  SELECT label, n_k, '{b}' AS feature, s_{b} AS s, " + " + ".join(f"s_{x}" for x in FEATURES) + " AS s_k FROM pk" for b in FEATURES) + """)
-SELECT CAST(label AS INTEGER) AS label, feature, (n_k + 1.0) / (tot.n + tot.k) AS prior, (s + 1.0) / (s_k + 8) AS likelihood
-FROM long, tot
-"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corridorkit.functions import crs
-from corridorkit.functions.geometry import bbox, bbox_struct, min_part_size, vertex_count
+from corridorkit.functions.geometry import bbox_struct, min_part_size, vertex_count
 from corridorkit.operators.numbering import number_rows
 from corridorkit.operators.scenes import extent_columns, lonlat_boxes, valid_grids
 from corridorkit.operators.spatial import bbox_pairs

@@ -57,7 +57,7 @@ def run_incremental(spark: SparkSession, base: str, state: str) -> DataFrame:
     finished = dt.datetime.now(dt.timezone.utc)
     base_id = int(finished.timestamp() * 1_000_000) * 1000
     done = pending.select(
-        (F.lit(base_id) + F.row_number().over(_by_scene()) - 1).cast("long").alias("run_id"),
+        (F.lit(base_id) + F.monotonically_increasing_id()).cast("long").alias("run_id"),
         "scene_id",
         F.lit(STAGE).alias("stage"),
         F.lit("done").alias("status"),
@@ -69,10 +69,3 @@ def run_incremental(spark: SparkSession, base: str, state: str) -> DataFrame:
     written = spark.read.parquet(out) if path_exists(spark, out) else spark.createDataFrame([], corridor.FEATURE_SCHEMA)
     result = written.join(pending, "scene_id", "left_semi").select("scene_id", "r", "c", *corridor.FEATURE_COLUMNS, "label")
     return result
-
-
-def _by_scene():
-    from pyspark.sql import Window
-
-    # the pending list has one row per scene (scene metadata, not pixels)
-    return Window.orderBy("scene_id")
