@@ -61,6 +61,22 @@ def bbox_sql(parts: str) -> str:
     )
 
 
+def with_box(parts: Column, name: str = "parts", box: str = "_b") -> Column:
+    """Generator yielding one row of ``parts`` (as ``name``) and its box (as ``box``).
+
+    Used inside ``select``; the parts expression is evaluated once per row.  Because the
+    two columns come out of a generator, filters on the box stay above it: had they been
+    plain projections, the optimizer would copy a costly ``parts`` expression (a CRS
+    transform) into every filter term that reads a bound.
+    """
+    return F.inline(F.transform(F.array(parts), lambda t: F.struct(t.alias(name), bbox_struct(t).alias(box))))
+
+
+def box_of(parts: Column, box: str = "_b") -> Column:
+    """Generator yielding one row with the box of ``parts`` as ``box``; see :func:`with_box`."""
+    return F.inline(F.array(F.struct(bbox_struct(parts).alias(box))))
+
+
 def bbox(box: str, prefix: str = "") -> list[Column]:
     """The four bounds of a materialized :func:`bbox_struct` column, as separate columns."""
     return [F.col(f"{box}.{b}").alias(f"{prefix}{b}") for b in ("xmin", "ymin", "xmax", "ymax")]

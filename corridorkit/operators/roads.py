@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corridorkit.functions import crs
-from corridorkit.functions.geometry import bbox_struct, min_part_size, vertex_count
+from corridorkit.functions.geometry import box_of, min_part_size, vertex_count, with_box
 from corridorkit.operators.numbering import number_rows
 from corridorkit.operators.scenes import extent_columns, lonlat_boxes, valid_grids
 from corridorkit.operators.spatial import bbox_pairs
-from corridorkit.session import bounded_broadcast, work_dir
+from corridorkit.session import bounded_broadcast, spread, work_dir
 
 ROAD_COLUMNS = ("feature_id", "version", "kind", "epsg", "parts", "highway", "name", "edited_at")
 LINE_KINDS = ("LineString", "MultiLineString")
@@ -67,8 +67,13 @@ def rejected_roads(roads: DataFrame) -> DataFrame:
 
 
 def usable_roads(roads: DataFrame, current: bool = True) -> DataFrame:
-    """Current (or given) road rows that pass validation."""
-    base = current_roads(roads) if current else roads
+    """Current (or given) road rows that pass validation.
+
+    Rows are spread by feature_id first: the projection and rasterization that follow cost
+    far more per row than the rows weigh, and the version aggregation reuses the spread.
+    """
+    spread_roads = spread(roads, "feature_id")
+    base = current_roads(spread_roads) if current else spread_roads
     return base.where(road_reason().isNull())
 
 
@@ -101,7 +106,7 @@ def road_scene_pairs(usable: DataFrame, scenes: DataFrame, extra: tuple[str, ...
     ll_parts = crs.transform_parts("parts", "epsg", str(crs.GEOGRAPHIC))
     pad = F.lit(0.01)
     road_boxes = usable.select(
-        "feature_id", F.col("epsg").alias("road_epsg"), "parts", *extra, bbox_struct(ll_parts).alias("_ll")
+        "feature_id", F.col("epsg").alias("road_epsg"), "parts", *extra, box_of(ll_parts, "_ll")
     )
     wx = (F.col("_ll.xmax") - F.col("_ll.xmin")) * 0.2 + pad
     wy = (F.col("_ll.ymax") - F.col("_ll.ymin")) * 0.2 + pad
@@ -116,9 +121,10 @@ def road_scene_pairs(usable: DataFrame, scenes: DataFrame, extra: tuple[str, ...
     cand = bbox_pairs(road_boxes, scene_boxes, [], LONLAT_BUCKET_DEG)
     grids = valid_grids(scenes).select("*", *extent_columns("s_"))
     cand = cand.select("scene_id", "feature_id", "road_epsg", "parts", *extra).join(bounded_broadcast(grids), "scene_id")
-    moved = cand.withColumn(
-        "parts", crs.transform_parts("parts", "road_epsg", "epsg")
-    ).withColumn("_b", bbox_struct(F.col("parts")))
+    moved = cand.select(
+        *[c for c in cand.columns if c != "parts"],
+        with_box(crs.transform_parts("parts", "road_epsg", "epsg"), "parts", "_b"),
+    )
     meets = (
         (F.col("_b.xmin") <= F.col("s_xmax")) & (F.col("s_xmin") <= F.col("_b.xmax"))
         & (F.col("_b.ymin") <= F.col("s_ymax")) & (F.col("s_ymin") <= F.col("_b.ymax"))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corridorkit.functions import crs
-from corridorkit.functions.geometry import bbox, bbox_struct, ring_area
+from corridorkit.functions.geometry import bbox, box_of, ring_area
 from corridorkit.operators.rasterize import polygon_cells
 from corridorkit.operators.scenes import extent_columns, valid_grids
 from corridorkit.operators.spatial import bbox_pairs
-from corridorkit.session import bounded_broadcast
+from corridorkit.session import bounded_broadcast, spread
 
 CELL_KEY = ["scene_id", "r", "c"]
 
@@ -20,7 +20,7 @@ EXTENT_BUCKET = 100_000.0
 
 def _zone_scene_matches(zones: DataFrame, scenes: DataFrame) -> DataFrame:
     """(feature_id, scene_id) where the zone's box meets an extent of a same-CRS scene."""
-    z = zones.select("feature_id", "epsg", bbox_struct(F.col("parts")).alias("_bb")).select(
+    z = zones.select("feature_id", "epsg", box_of(F.col("parts"), "_bb")).select(
         "feature_id", "epsg", *bbox("_bb", "l_")
     )
     s = scenes.select("scene_id", "epsg", *extent_columns("r_"))
@@ -70,8 +70,9 @@ def zone_touch_cells(zones: DataFrame, scenes: DataFrame) -> DataFrame:
     join, then rasterized: boundary cells plus cells whose centre is inside.
     """
     grids = valid_grids(scenes)
-    labelled = zones.where(F.col("road").isNotNull())
-    z = labelled.select("feature_id", "epsg", bbox_struct(F.col("parts")).alias("_bb")).select(
+    # Spread by zone: rasterizing is costly per row and zone rows are light in bytes.
+    labelled = spread(zones.where(F.col("road").isNotNull()), "feature_id")
+    z = labelled.select("feature_id", "epsg", box_of(F.col("parts"), "_bb")).select(
         "feature_id", "epsg", *bbox("_bb", "l_")
     )
     s = grids.select("scene_id", "epsg", *extent_columns("r_"))
