@@ -6,6 +6,10 @@ partitions; each row's position inside its partition comes from
 ``monotonically_increasing_id``; a small table of per-(partition, group) counts gives each
 partition the offset of its first row within the group.  The sorted rows are checkpointed
 first so both passes see the same partitioning.
+
+Each partition holds one contiguous range of (group, order) keys, so the offsets table has
+at most partitions + groups - 1 rows whatever the row count; it is broadcast on that
+bound.  Groups are meant to be few (scenes, model and split labels), not row-level keys.
 """
 
 from __future__ import annotations
