@@ -69,12 +69,13 @@ def rejected_roads(roads: DataFrame) -> DataFrame:
 def usable_roads(roads: DataFrame, current: bool = True) -> DataFrame:
     """Current (or given) road rows that pass validation.
 
-    Rows are spread by feature_id first: the projection and rasterization that follow cost
-    far more per row than the rows weigh, and the version aggregation reuses the spread.
+    The projection and rasterization that follow cost far more per row than the rows
+    weigh, so the usable rows are dealt out evenly over all partitions.  This happens
+    after the version aggregation, whose map-side combine folds repeated copies of a road
+    before they are shuffled.
     """
-    spread_roads = spread(roads, "feature_id")
-    base = current_roads(spread_roads) if current else spread_roads
-    return base.where(road_reason().isNull())
+    base = current_roads(roads) if current else roads
+    return spread(base.where(road_reason().isNull()))
 
 
 def renumber_roads(roads: DataFrame) -> DataFrame:

@@ -92,16 +92,17 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_BYTES_LIMIT) -> Data
 
 
 def spread(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash-partition ``df`` by ``cols`` over ``spark.sql.shuffle.partitions`` partitions.
+    """Repartition ``df`` over ``spark.sql.shuffle.partitions`` partitions.
 
     Meant for rows that are small in bytes but costly per row, such as road and zone
     geometry that is projected and rasterized.  Adaptive execution merges a shuffle's
     partitions by byte size and would squeeze such rows into one or two tasks; an explicit
-    partition count keeps the work on every core.  A later aggregation or join on the same
-    columns reuses this partitioning instead of shuffling again.
+    partition count keeps the work on every core.  With ``cols`` rows are hash-partitioned
+    on them (a later join on the same columns then needs no shuffle); without, they are
+    dealt out evenly, which no hot key can skew.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *cols)
+    return df.repartition(n, *cols) if cols else df.repartition(n)
 
 
 def build_session(master: str = "local[*]", partitions: int = 8, **conf: str) -> SparkSession:

@@ -58,6 +58,6 @@ def test_filter_on_the_box_does_not_copy_the_transform(spark):
 def test_spread_uses_the_shuffle_partition_count(spark):
     df = _frame(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread_df = spread(df, "id")
-    assert spread_df.rdd.getNumPartitions() == n
-    assert sorted(spread_df.collect()) == sorted(df.collect())
+    for spread_df in (spread(df, "id"), spread(df)):
+        assert spread_df.rdd.getNumPartitions() == n
+        assert sorted(spread_df.collect()) == sorted(df.collect())
