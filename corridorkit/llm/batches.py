@@ -19,26 +19,28 @@ def with_text_columns(
     text: str,
     fields: T.StructType,
     prepare: Callable[[], Callable[[list[str]], tuple[list, ...]]],
+    keep_text: bool = False,
 ) -> DataFrame:
     """``df`` with the columns of ``fields`` computed from each whole text.
 
     ``prepare`` runs once per task and returns the function that maps a few texts to one
-    list of values per new column. A null text counts as empty. A column of ``df`` that has the name of a new
-    column is replaced.
+    list of values per new column. A null text counts as empty. A column of ``df`` that has the
+    name of a new column is replaced. The text itself comes back only if ``keep_text``.
     """
-    source = df.drop(*(set(fields.names) - {text}))
-    kept = [f for f in source.schema.fields if f.name not in fields.names]
-    source = source.select(*[F.col(f"`{f.name}`") for f in kept], F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("_text"))
-    schema = T.StructType([*kept, *fields.fields])
+    others = [f for f in df.schema.fields if f.name not in {*fields.names, text}]
+    kept = [T.StructField(text, T.StringType())] if keep_text and text not in fields.names else []
+    source = df.select(*[F.col(f"`{f.name}`") for f in others], F.col(f"`{text}`").cast("string").alias("_text"))
+    schema = T.StructType([*others, *kept, *fields.fields])
     new_types = list(to_arrow_schema(fields).types)
-    names = schema.names
+    names, passed = schema.names, len(others) + len(kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each = prepare()
         for batch in batches:
             for at in range(0, batch.num_rows, CHUNK_ROWS):
                 part = batch.slice(at, CHUNK_ROWS)
-                made = map(pa.array, each(part.column(part.num_columns - 1).to_pylist()), new_types)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names=names)
+                texts = [x or "" for x in part.column(part.num_columns - 1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns[:passed], *map(pa.array, each(texts), new_types)], names=names)
 
-    return source.mapInArrow(run, schema)
+    made = source.mapInArrow(run, schema)
+    return made.select(*[f"`{c}`" for c in df.columns if c in names], *[f"`{n}`" for n in fields.names if n not in df.columns])

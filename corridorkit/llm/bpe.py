@@ -163,7 +163,10 @@ class WordCodec:
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
-codec = functools.lru_cache(maxsize=2)(WordCodec)
+@functools.lru_cache(maxsize=2)
+def codec(spec: str) -> WordCodec:
+    """The codec of a tokenizer file's text, kept for later tasks of the same worker."""
+    return WordCodec(spec)
 
 
 def read_spec(path: str) -> str:
@@ -191,7 +194,7 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids",
 
         return both
 
-    return with_text_columns(df, text, fields, prepare).drop(*{text} - {ids, decoded})
+    return with_text_columns(df, text, fields, prepare)
 
 
 def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:

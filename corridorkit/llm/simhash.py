@@ -52,13 +52,13 @@ def fingerprint(text: str, size: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * set_bits > total, bitorder="little").view(np.int64)[0])
 
 
-def with_fingerprints(df: DataFrame, text: str = "text", size: int = SHINGLE_WORDS, name: str = "fingerprint") -> DataFrame:
+def with_fingerprints(df: DataFrame, text: str = "text", size: int = SHINGLE_WORDS, name: str = "fingerprint", keep_text: bool = False) -> DataFrame:
     """``df`` with the SimHash of each whole text; a null text counts as empty."""
 
     def prepare() -> Callable[[list[str]], tuple[list[int]]]:
         return lambda texts: ([fingerprint(x, size) for x in texts],)
 
-    return with_text_columns(df, text, T.StructType([T.StructField(name, T.LongType())]), prepare)
+    return with_text_columns(df, text, T.StructType([T.StructField(name, T.LongType())]), prepare, keep_text)
 
 
 def segment_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -171,3 +171,19 @@ def near_duplicates(docs: DataFrame, bits: int = MAX_BITS, size: int = SHINGLE_W
     return prints.join(component, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def one_of_each(docs: DataFrame, bits: int = MAX_BITS, size: int = SHINGLE_WORDS) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: that of the smallest ``doc_id``.
+
+    Of repeated rows one stays; a null ``doc_id`` gives way to any other.
+    """
+    printed = with_fingerprints(docs.withColumn("_row", F.monotonically_increasing_id()), size=size, name="_print", keep_text=True)
+    printed = stored(printed, "printed-documents")
+    prints = printed.select("_row", "doc_id", F.col("_print").alias("fingerprint"))
+    roots = connected(near_links(prints, bits))
+    rows = prints.join(roots, F.col("fingerprint") == F.col("node"), "left").select("_row", "doc_id", F.coalesce("root", "fingerprint").alias("group"))
+    first = rows.groupBy("group").agg(F.count("*").alias("members"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("first"))
+    # The rows to drop are the smaller part, and come without their texts.
+    dropped = rows.join(first.where("members > 1"), "group").where("_row != first").select("_row")
+    return printed.join(dropped, "_row", "left_anti").select(*docs.columns)

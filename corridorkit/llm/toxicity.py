@@ -196,7 +196,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> TextNetwork:
     return made
 
 
-def with_score(df: DataFrame, network: TextNetwork, text: str = "text", name: str = "score") -> DataFrame:
+def with_score(df: DataFrame, network: TextNetwork, text: str = "text", name: str = "score", keep_text: bool = False) -> DataFrame:
     """``df`` with the toxicity of each whole text; a null text counts as empty and is scored too."""
     shared = df.sparkSession.sparkContext.broadcast(network)  # of fixed size
 
@@ -204,7 +204,7 @@ def with_score(df: DataFrame, network: TextNetwork, text: str = "text", name: st
         score = shared.value.score
         return lambda texts: ([score(words_of(x.lower())) for x in texts],)
 
-    return with_text_columns(df, text, T.StructType([T.StructField(name, T.DoubleType())]), prepare)
+    return with_text_columns(df, text, T.StructType([T.StructField(name, T.DoubleType())]), prepare, keep_text)
 
 
 def in_fold(key: str, folds: int, fold: int) -> Column:
@@ -221,3 +221,8 @@ def toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     network = fit(documents, labels.where(~in_fold("doc_id", 5, 0)))
     scored = with_score(documents.select("doc_id", "text"), network)
     return scored.select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``documents`` that score below 0.5, by a network fitted on all their labels."""
+    return with_score(documents, fit(documents, labels), keep_text=True).where("score < 0.5").select(*documents.columns)
