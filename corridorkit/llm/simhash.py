@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from corridorkit.llm.batches import with_text_columns
 from corridorkit.llm.components import connected
 from corridorkit.llm.shared import stored
+from corridorkit.session import bounded_broadcast
 
 MAX_BITS = 3
 SHINGLE_WORDS = 3
@@ -184,6 +185,6 @@ def one_of_each(docs: DataFrame, bits: int = MAX_BITS, size: int = SHINGLE_WORDS
     roots = connected(near_links(prints, bits))
     rows = prints.join(roots, F.col("fingerprint") == F.col("node"), "left").select("_row", "doc_id", F.coalesce("root", "fingerprint").alias("group"))
     first = rows.groupBy("group").agg(F.count("*").alias("members"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("first"))
-    # The rows to drop are the smaller part, and come without their texts.
-    dropped = rows.join(first.where("members > 1"), "group").where("_row != first").select("_row")
-    return printed.join(dropped, "_row", "left_anti").select(*docs.columns)
+    # The rows to drop are the smaller part. While their numbers are few they are broadcast, so no text is shuffled.
+    dropped = stored(rows.join(first.where("members > 1"), "group").where("_row != first").select("_row"), "dropped-rows")
+    return printed.join(bounded_broadcast(dropped), "_row", "left_anti").select(*docs.columns)
