@@ -87,7 +87,7 @@ def benchmark_leaks(documents: DataFrame, items: DataFrame, least_share: float =
     hits = stored(hits.join(bounded_broadcast(places), "item_id").where(covered >= least_share * F.col("places")), "template-hits")
 
     raw = F.regexp_extract_all("text", F.lit(RAW_WORDS), F.lit(0))
-    suspects = texts.join(hits.select("text_key").distinct(), "text_key", "left_semi").groupBy("text_key").agg(F.min("text").alias("text"))
+    suspects = texts.join(bounded_broadcast(hits.select("text_key")), "text_key", "left_semi").groupBy("text_key").agg(F.min("text").alias("text"))
     suspects = suspects.select("text_key", raw.alias("raw")).join(hits, "text_key")
     copies = suspects.select("text_key", "item_id", "places", "raw", F.inline("hits")).select(
         "text_key", "item_id", "places", "form", "at", (F.col("found_at") - F.col("at")).alias("distance"), F.slice("raw", F.col("found_at") + 1, WINDOW).alias("found_words")
@@ -111,5 +111,5 @@ def benchmark_leaks(documents: DataFrame, items: DataFrame, least_share: float =
 
 def without_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     """``documents`` but for those that hold a benchmark item; a null id is judged like any other."""
-    found = benchmark_leaks(documents, items).select(F.col("doc_id").alias("leaked")).distinct()
-    return documents.join(found, F.col("doc_id").eqNullSafe(F.col("leaked")), "left_anti")
+    found = stored(benchmark_leaks(documents, items).select(F.col("doc_id").alias("leaked")).distinct(), "leaked-documents")
+    return documents.join(bounded_broadcast(found), F.col("doc_id").eqNullSafe(F.col("leaked")), "left_anti")
