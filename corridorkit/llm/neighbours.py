@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from corridorkit.llm.shared import stored
 
 SAMPLE_ROWS = 50_000  # vectors the tree is fitted on, at most; raise it with the size of the corpus
-BRANCHES, LEAF_ROWS, TURNS = 12, 256, 8
+BRANCHES, LEAF_ROWS, TURNS = 12, 500, 8
 CALIBRATION_QUERIES, RECALL = 200, 0.96
 CHUNK_ROWS = 20_000  # vectors of one leaf that are searched together
 
@@ -58,13 +58,14 @@ class MeansTree:
         self.centres, self.first, self.count = np.array(self.centres), np.array(self.first), np.array(self.count)
 
     def split(self, rows: np.ndarray) -> list[np.ndarray]:
-        """Groups of rows around means, by a few turns of k-means."""
-        centres = rows[self.random.choice(len(rows), BRANCHES, replace=False)]
+        """Groups of rows around means, by a few turns of k-means; no more groups than fill their leaves."""
+        branches = min(BRANCHES, -(-len(rows) // LEAF_ROWS))
+        centres = rows[self.random.choice(len(rows), branches, replace=False)]
         for _ in range(TURNS):
             nearest = (rows @ centres.T).argmax(axis=1)
-            centres = unit(np.stack([rows[nearest == k].sum(axis=0) if (nearest == k).any() else centres[k] for k in range(BRANCHES)]) + 1e-12)
+            centres = unit(np.stack([rows[nearest == k].sum(axis=0) if (nearest == k).any() else centres[k] for k in range(branches)]) + 1e-12)
         nearest = (rows @ centres.T).argmax(axis=1)
-        return [rows[nearest == k] for k in range(BRANCHES) if (nearest == k).any()]
+        return [rows[nearest == k] for k in range(branches) if (nearest == k).any()]
 
     def children(self, node: int) -> slice:
         """Where the children of ``node`` stand."""
