@@ -108,7 +108,7 @@ class Decisions:
         """Chance of the bit that each gram has, by its deepest known context; ``otherwise`` without one."""
         chance, open_ = otherwise.copy(), np.arange(len(grams))
         for depth in range(DEPTH, self.low - 1, -1):
-            wanted, keys = self.key(grams[open_], depth), self.keys[depth]
+            wanted, keys = self.key(grams[open_], depth), self.keys.get(depth, ())
             if len(keys):
                 at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
                 found = keys[at] == wanted

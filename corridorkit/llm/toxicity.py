@@ -37,7 +37,7 @@ words_of = re.compile(r"[^\W_]+").findall
 def buckets(words: list[str]) -> np.ndarray:
     """Hash buckets of each word and of its stems; short words repeat their own."""
     own = np.fromiter((zlib.crc32(w.encode()) for w in words), np.uint32, len(words))
-    letters = np.array([w[: max(STEMS)] for w in words], f"U{max(STEMS)}").view(np.uint32).reshape(len(words), -1)
+    letters = np.array([w[: max(STEMS)] for w in words], f"U{max(STEMS)}").view(np.uint32).reshape(len(words), max(STEMS))
     found, stem = [own], np.full(len(words), 2166136261, np.uint32)
     for n, letter in enumerate(letters.T, 1):
         stem = (stem ^ letter) * np.uint32(16777619)
