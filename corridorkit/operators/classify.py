@@ -22,7 +22,6 @@ from corridorkit.operators import metrics
 from corridorkit.operators.examples import _EXAMPLES_SQL, CELL_KEY, feature_array
 from corridorkit.sources.feature_table import FEATURES
 
-FIT_PARTITIONS = 8
 MODEL_NAMES = ("logistic", "forest", "bayes")
 
 
@@ -39,6 +38,7 @@ class ModelSettings:
     rf_bins: int = 32
     rf_seed: int = 42
     nb_smoothing: float = 1.0
+    nb_type: str = "multinomial"
 
 
 def with_vector(df: DataFrame) -> DataFrame:
@@ -51,8 +51,12 @@ def with_vector(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector(filled))
 
 
-def fit_input(train: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
-    """Training rows in a layout that does not depend on how the input was partitioned."""
+def fit_input(train: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Training rows in a layout that does not depend on how the input was partitioned.
+
+    They are spread over ``partitions`` tasks, by default as many as the session's shuffles.
+    """
+    partitions = partitions or int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         with_vector(train)
         .repartition(partitions, *CELL_KEY)
@@ -80,7 +84,7 @@ def forest(settings: ModelSettings = ModelSettings()) -> RandomForestClassifier:
 
 def bayes(settings: ModelSettings = ModelSettings()) -> NaiveBayes:
     return NaiveBayes(
-        featuresCol="features", labelCol="label", modelType="multinomial",
+        featuresCol="features", labelCol="label", modelType=settings.nb_type,
         smoothing=settings.nb_smoothing,
     )
 
@@ -101,7 +105,7 @@ def fit_models(train: DataFrame, settings: ModelSettings = ModelSettings()) -> d
 def score(model: Model, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Predictions with p1 (probability of class 1; 0 when the model knows no class 1)."""
     scored = model.transform(with_vector(rows))
-    p1 = F.coalesce(F.element_at(vector_to_array("probability"), 2), F.lit(0.0))
+    p1 = F.coalesce(F.try_element_at(vector_to_array("probability"), F.lit(2)), F.lit(0.0))
     return scored.select(
         *CELL_KEY, *keep, p1.alias("p1"), F.col("prediction").cast("int").alias("prediction")
     )

@@ -114,7 +114,7 @@ def roc_auc(preds: DataFrame, groups: Sequence[str], score: str = "score") -> Da
     )
     return agg.select(
         *groups,
-        F.when((F.col("_p") > 0) & (F.col("_q") > 0), F.col("_t") / (F.col("_p") * F.col("_q"))).alias("auc"),
+        F.when((F.col("_p") > 0) & (F.col("_q") > 0), F.col("_t") / (F.col("_p").cast("double") * F.col("_q"))).alias("auc"),
     )
 
 

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from corridorkit.functions import crs
 from corridorkit.functions.geometry import box_of, min_part_size, vertex_count, with_box
 from corridorkit.operators.numbering import number_rows
-from corridorkit.operators.scenes import extent_columns, lonlat_boxes, valid_grids
+from corridorkit.operators.scenes import covered_areas, extent_columns, valid_grids
 from corridorkit.operators.spatial import bbox_pairs
-from corridorkit.session import bounded_broadcast, spread, work_dir
+from corridorkit.session import spread, work_dir
 
 ROAD_COLUMNS = ("feature_id", "version", "kind", "epsg", "parts", "highway", "name", "edited_at")
 LINE_KINDS = ("LineString", "MultiLineString")
 
-# Bucket size in degrees of the longitude/latitude grid used to pair roads with scenes.
-LONLAT_BUCKET_DEG = 1.0
+# Roads are paired with scenes through buckets of this size, in metres of the scene's CRS.
+BUCKET_M = 100_000.0
+# How far from the scenes of a CRS a road may lie and still be put into that CRS.
+MARGIN_DEG = 5.0
+AREA_COLUMNS = ("epsg", "xmin", "ymin", "xmax", "ymax")
 
 
 def current_roads(roads: DataFrame) -> DataFrame:
@@ -96,45 +99,45 @@ def reproject_roads(roads: DataFrame, target_epsg: int = crs.GEOGRAPHIC) -> Data
     )
 
 
+def near_area(area: Row, box: Column) -> Column:
+    """Whether a longitude/latitude box comes near the scenes of one CRS; longitudes wrap at 180 degrees."""
+    low, high = area.meridian - area.reach - MARGIN_DEG, area.meridian + area.reach + MARGIN_DEG
+    east = F.lit(False)
+    for turn in (-360.0, 0.0, 360.0):
+        east = east | ((box["xmin"] <= high + turn) & (box["xmax"] >= low + turn))
+    return east & (box["ymin"] <= area.lat_max + MARGIN_DEG) & (box["ymax"] >= area.lat_min - MARGIN_DEG)
+
+
 def road_scene_pairs(usable: DataFrame, scenes: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """(scene, road) pairs whose road, put into the scene CRS, has a box meeting the extent.
 
-    Candidates come from a bucketed join of padded longitude/latitude boxes, so a road is
-    only transformed into the CRS of scenes near it.  The exact test is then done on the
-    transformed road in the scene CRS.  The result carries the scene grid and the road's
-    ``parts`` in scene coordinates.
+    A road is transformed once into each CRS whose scenes it comes near, by a wide margin, and
+    then joined with the extents of that CRS in map units. Its box is first cut to the area that
+    the scenes cover, so a road with far-off coordinates is listed under few buckets. The
+    result carries the scene grid and the road's ``parts`` in scene coordinates.
     """
+    areas = covered_areas(scenes).collect()  # a row for each UTM zone and hemisphere at most
     ll_parts = crs.transform_parts("parts", "epsg", str(crs.GEOGRAPHIC))
-    pad = F.lit(0.01)
-    road_boxes = usable.select(
-        "feature_id", F.col("epsg").alias("road_epsg"), "parts", *extra, box_of(ll_parts, "_ll")
-    )
-    wx = (F.col("_ll.xmax") - F.col("_ll.xmin")) * 0.2 + pad
-    wy = (F.col("_ll.ymax") - F.col("_ll.ymin")) * 0.2 + pad
-    road_boxes = road_boxes.select(
-        "feature_id", "road_epsg", "parts", *extra,
-        (F.col("_ll.xmin") - wx).alias("l_xmin"), (F.col("_ll.ymin") - wy).alias("l_ymin"),
-        (F.col("_ll.xmax") + wx).alias("l_xmax"), (F.col("_ll.ymax") + wy).alias("l_ymax"),
-    )
-    scene_boxes = lonlat_boxes(scenes).select(
-        "scene_id", *[F.col(b).alias(f"r_{b}") for b in ("xmin", "ymin", "xmax", "ymax")]
-    )
-    cand = bbox_pairs(road_boxes, scene_boxes, [], LONLAT_BUCKET_DEG)
-    grids = valid_grids(scenes).select("*", *extent_columns("s_"))
-    cand = cand.select("scene_id", "feature_id", "road_epsg", "parts", *extra).join(bounded_broadcast(grids), "scene_id")
-    moved = cand.select(
-        *[c for c in cand.columns if c != "parts"],
-        with_box(crs.transform_parts("parts", "road_epsg", "epsg"), "parts", "_b"),
+    boxed = usable.select("feature_id", F.col("epsg").alias("road_epsg"), "parts", *extra, box_of(ll_parts, "_ll"))
+    near = [F.when(near_area(a, F.col("_ll")), F.struct(*[F.lit(a[c]).alias(c) for c in AREA_COLUMNS])) for a in areas]
+    none = F.lit(None).cast("struct<epsg:int,xmin:double,ymin:double,xmax:double,ymax:double>")
+    routed = boxed.select("feature_id", "road_epsg", "parts", *extra, F.explode(F.array_compact(F.array(none, *near))).alias("_area"))
+    routed = routed.withColumn("epsg", F.col("_area.epsg"))
+    moved = routed.select(
+        "feature_id", "road_epsg", "epsg", "_area", *extra, with_box(crs.transform_parts("parts", "road_epsg", "epsg"), "parts", "_b")
     )
-    meets = (
-        (F.col("_b.xmin") <= F.col("s_xmax")) & (F.col("s_xmin") <= F.col("_b.xmax"))
-        & (F.col("_b.ymin") <= F.col("s_ymax")) & (F.col("s_ymin") <= F.col("_b.ymax"))
+    cut = moved.select(
+        "feature_id", "road_epsg", "epsg", "parts", *extra,
+        *[F.greatest(f"_b.{c}", f"_area.{c}").alias(f"l_{c}") for c in ("xmin", "ymin")],
+        *[F.least(f"_b.{c}", f"_area.{c}").alias(f"l_{c}") for c in ("xmax", "ymax")],
     )
+    grids = valid_grids(scenes).select("*", *extent_columns("r_"), *extent_columns("s_"))
+    pairs = bbox_pairs(cut, grids, ["epsg"], BUCKET_M)
     # Materialized in the shared checkpoint folder: the pairs are small next to the
     # pixels, and every later step then plans against a plain scan instead of the
     # projection expressions.
     work_dir(usable.sparkSession)
-    return moved.where(meets).drop("_b").checkpoint()
+    return pairs.drop(*[f"{side}_{c}" for side in "lr" for c in ("xmin", "ymin", "xmax", "ymax")]).checkpoint()
 
 
 def align_roads(roads: DataFrame, scenes: DataFrame) -> DataFrame:

@@ -118,23 +118,22 @@ def scene_footprints_lonlat(scenes: DataFrame) -> DataFrame:
     )
 
 
-def lonlat_boxes(scenes: DataFrame, pad_share: float = 0.2, pad_deg: float = 0.01) -> DataFrame:
-    """A generous longitude/latitude box around each usable scene, for candidate searches.
+def covered_areas(scenes: DataFrame) -> DataFrame:
+    """Per CRS what the usable scenes cover together: the map rectangle, and latitudes and longitudes.
 
-    The corner box is widened by ``pad_share`` of its span plus ``pad_deg`` degrees, which
-    covers the bulge of grid edges in geographic coordinates.
+    ``reach`` is the largest distance in degrees of longitude from the zone's ``meridian``, which also
+    holds for zones at 180 degrees.
     """
-    fp = scene_footprints_lonlat(scenes).groupBy("scene_id").agg(
-        F.min("lon").alias("lo_x"), F.min("lat").alias("lo_y"),
-        F.max("lon").alias("hi_x"), F.max("lat").alias("hi_y"),
+    corners = scene_footprints_lonlat(scenes).join(valid_grids(scenes).select("scene_id", "epsg"), "scene_id")
+    meridian = (F.col("epsg") % 100) * 6.0 - 183.0
+    off = F.abs(F.pmod(F.col("lon") - meridian + 180.0, F.lit(360.0)) - 180.0)
+    degrees = corners.groupBy("epsg").agg(
+        F.first(meridian).alias("meridian"), F.max(off).alias("reach"), F.min("lat").alias("lat_min"), F.max("lat").alias("lat_max")
     )
-    px = (F.col("hi_x") - F.col("lo_x")) * pad_share + pad_deg
-    py = (F.col("hi_y") - F.col("lo_y")) * pad_share + pad_deg
-    return fp.select(
-        "scene_id",
-        (F.col("lo_x") - px).alias("xmin"), (F.col("lo_y") - py).alias("ymin"),
-        (F.col("hi_x") + px).alias("xmax"), (F.col("hi_y") + py).alias("ymax"),
+    metres = valid_grids(scenes).select("epsg", *extent_columns()).groupBy("epsg").agg(
+        F.min("xmin").alias("xmin"), F.min("ymin").alias("ymin"), F.max("xmax").alias("xmax"), F.max("ymax").alias("ymax")
     )
+    return degrees.join(metres, "epsg")
 
 
 # Reference SQL (DuckDB) over the raw ``scenes`` table, used by the tests.

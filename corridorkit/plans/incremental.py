@@ -3,9 +3,10 @@
 State lives in one folder: ``features/`` (partitioned by scene_id) and ``runs/`` (this
 job's own run log, same columns as the stage log).  A scene is pending when neither the
 delivered stage log nor the job's own log has a ``done`` run of ``corridor_features`` for
-it.  Pending scenes are rebuilt whole: their partitions are overwritten (dynamic partition
-overwrite), done scenes' partitions are never touched, and a ``done`` row per rebuilt scene
-is appended to the run log, so running the job again right away finds nothing to do.
+it.  Pending scenes are rebuilt whole in a folder of the run's own, and a ``done`` row per
+rebuilt scene is then appended to the run log, so running the job again right away finds
+nothing to do.  The latest run of a scene names its current rows: a rebuild that yields none
+leaves none, and a run that broke off counts for nothing.
 """
 
 from __future__ import annotations
@@ -51,11 +52,10 @@ def run_incremental(spark: SparkSession, base: str, state: str) -> DataFrame:
     r = read_table(spark, base, "roads")
     z = read_table(spark, base, "zones")
     rows = corridor.corridor_features(s, p, r, z)
-    out = f"{state}/features"
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows.write.mode("overwrite").partitionBy("scene_id").parquet(out)
+    base_id = int(started.timestamp() * 1_000_000) * 1000
+    out = f"{state}/features/run={base_id}"
+    rows.hint("rebalance", "scene_id").write.partitionBy("scene_id").parquet(out)
     finished = dt.datetime.now(dt.timezone.utc)
-    base_id = int(finished.timestamp() * 1_000_000) * 1000
     done = pending.select(
         (F.lit(base_id) + F.monotonically_increasing_id()).cast("long").alias("run_id"),
         "scene_id",
@@ -66,6 +66,12 @@ def run_incremental(spark: SparkSession, base: str, state: str) -> DataFrame:
         F.concat(F.lit(f"{out}/scene_id="), F.col("scene_id"), F.lit("/")).alias("output_path"),
     )
     done.write.mode("append").parquet(f"{state}/runs")
-    written = spark.read.parquet(out) if path_exists(spark, out) else spark.createDataFrame([], corridor.FEATURE_SCHEMA)
-    result = written.join(pending, "scene_id", "left_semi").select("scene_id", "r", "c", *corridor.FEATURE_COLUMNS, "label")
-    return result
+    return spark.read.schema(corridor.FEATURE_SCHEMA).parquet(out)
+
+
+def current_features(spark: SparkSession, state: str) -> DataFrame:
+    """Feature rows of every scene built so far, each from its latest run."""
+    latest = spark.read.schema(RUN_SCHEMA).parquet(f"{state}/runs").groupBy("scene_id").agg(F.max_by("output_path", "run_id").alias("path"))
+    run = F.regexp_extract("path", r"/run=(\d+)/", 1).cast("long")
+    rows = spark.read.schema(f"{corridor.FEATURE_SCHEMA}, run long").parquet(f"{state}/features")
+    return rows.join(latest.select("scene_id", run.alias("run")), ["scene_id", "run"], "left_semi").drop("run")

@@ -34,11 +34,17 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
-    w = df.write.mode(mode)
+    """Write ``df`` and read it back with its own schema, which also holds for an empty table.
+
+    Rows of a partition value are brought together first, large ones over several tasks, so the
+    number of files follows the data and not the number of tasks.
+    """
+    out = df.hint("rebalance", *partition_by) if partition_by else df
+    w = out.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # --- scenes, stage log, file listing ------------------------------------------------------

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 REQUIRED_BANDS = ("B1", "B2", "B3", "B4", "B5", "B6", "B7", "B10")
 
 # A band image is a file whose name ends in _B<digits>.TIF, the extension in any case.
-BAND_FILE_PATTERN = r"(?i)_B([0-9]+)\.TIF$"
+BAND_FILE_PATTERN = r"_B([0-9]+)\.(?i:TIF)\z"
 
 
 def band_catalog(listing: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def scene_completeness(scenes: DataFrame, listing: DataFrame) -> DataFrame:
 BAND_CATALOG_SQL = r"""
 WITH f AS (
   SELECT path, regexp_extract(path, '([^/]+)/[^/]+$', 1) AS folder,
-         regexp_extract(regexp_extract(path, '[^/]+$', 0), '(?i)_B([0-9]+)\.TIF$', 1) AS digits
+         regexp_extract(regexp_extract(path, '[^/]+$', 0), '_B([0-9]+)\.(?i:TIF)\z', 1) AS digits
   FROM band_files WHERE path LIKE '%/%')
 SELECT folder AS scene_id, 'B' || digits AS band, min(path) AS path
 FROM f WHERE digits <> '' GROUP BY folder, digits
@@ -70,9 +70,9 @@ SCENE_COMPLETENESS_SQL = r"""
 WITH req(band, ord) AS (VALUES ('B1',1),('B2',2),('B3',3),('B4',4),('B5',5),('B6',6),('B7',7),('B10',8)),
 f AS (
   SELECT DISTINCT regexp_extract(path, '([^/]+)/[^/]+$', 1) AS scene_id,
-         'B' || regexp_extract(regexp_extract(path, '[^/]+$', 0), '(?i)_B([0-9]+)\.TIF$', 1) AS band
+         'B' || regexp_extract(regexp_extract(path, '[^/]+$', 0), '_B([0-9]+)\.(?i:TIF)\z', 1) AS band
   FROM band_files WHERE path LIKE '%/%'
-    AND regexp_extract(regexp_extract(path, '[^/]+$', 0), '(?i)_B([0-9]+)\.TIF$', 1) <> ''),
+    AND regexp_extract(regexp_extract(path, '[^/]+$', 0), '_B([0-9]+)\.(?i:TIF)\z', 1) <> ''),
 m AS (
   SELECT s.scene_id, req.band, req.ord, f.band IS NOT NULL AS present
   FROM scenes s CROSS JOIN req LEFT JOIN f ON f.scene_id = s.scene_id AND f.band = req.band)

@@ -16,14 +16,19 @@ TYPED_COLUMNS = ("scene_id", "r", "c", *FEATURES, "label")
 LABEL_TEXT = {"-1": -1, "-1.0": -1, "0": 0, "0.0": 0, "1": 1, "1.0": 1}
 
 
+def _trimmed(name: str) -> F.Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(name, r"^\s+|\s+$", "")
+
+
 def _band(name: str) -> F.Column:
-    text = F.trim(F.col(name))
+    text = _trimmed(name)
     missing = F.col(name).isNull() | (text == "") | (F.lower(text) == "nan")
     return F.when(missing, F.lit(None).cast("double")).otherwise(text.try_cast("double"))
 
 
 def _label() -> F.Column:
-    text = F.trim(F.col("label"))
+    text = _trimmed("label")
     out = F.lit(None).cast("int")
     for spelling, value in reversed(list(LABEL_TEXT.items())):
         out = F.when(text == spelling, F.lit(value)).otherwise(out)
@@ -33,11 +38,11 @@ def _label() -> F.Column:
 def _typed(raw: DataFrame) -> DataFrame:
     return raw.select(
         "scene_id",
-        F.trim("osm_rds_idx_x").try_cast("int").alias("r"),
-        F.trim("osm_rds_idx_y").try_cast("int").alias("c"),
+        _trimmed("osm_rds_idx_x").try_cast("int").alias("r"),
+        _trimmed("osm_rds_idx_y").try_cast("int").alias("c"),
         *[_band(b).alias(b) for b in FEATURES],
         _label().alias("label"),
-        *[F.col(b).alias(f"_raw_{b}") for b in ("osm_rds_idx_x", "osm_rds_idx_y", "label")],
+        *[F.col(b).alias(f"_raw_{b}") for b in ("osm_rds_idx_x", "osm_rds_idx_y", *FEATURES, "label")],
     )
 
 
@@ -66,6 +71,7 @@ def feature_quarantine(raw: DataFrame) -> DataFrame:
         "scene_id",
         F.col("_raw_osm_rds_idx_x").alias("osm_rds_idx_x"),
         F.col("_raw_osm_rds_idx_y").alias("osm_rds_idx_y"),
+        *[F.col(f"_raw_{b}").alias(b) for b in FEATURES],
         F.col("_raw_label").alias("label"),
         "reason",
     )

@@ -24,13 +24,13 @@ def run_scene_stream(spark: SparkSession, base: str, state: str, scenes_folder:
     out = f"{state}/features"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         arrived = batch.persist()
         rows = corridor.corridor_features(arrived, pixels.join(arrived.select("scene_id"), "scene_id", "left_semi"), roads, zones)
-        rows.write.mode("overwrite").partitionBy("scene_id").parquet(out)
+        whole = rows.hint("rebalance", "scene_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        whole.partitionBy("scene_id").parquet(out)
         arrived.unpersist()
 
     run_to_end(stream_table(spark, scenes_folder or base, pattern), f"{state}/checkpoint", each_batch)
     if not path_exists(spark, out):
         return spark.createDataFrame([], corridor.FEATURE_SCHEMA)
-    return spark.read.parquet(out).select("scene_id", "r", "c", *corridor.FEATURE_COLUMNS, "label")
+    return spark.read.schema(corridor.FEATURE_SCHEMA).parquet(out).select("scene_id", "r", "c", *corridor.FEATURE_COLUMNS, "label")
