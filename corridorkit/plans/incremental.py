@@ -21,6 +21,7 @@ from corridorkit.session import bounded_broadcast, path_exists, work_dir
 from corridorkit.sources.tables import read_table
 
 STAGE = "corridor_features"
+COLUMNS = ("scene_id", "r", "c", *corridor.FEATURE_COLUMNS, "label")
 RUN_SCHEMA = (
     "run_id long, scene_id string, stage string, status string, started_at timestamp, "
     "finished_at timestamp, output_path string"
@@ -66,7 +67,7 @@ def run_incremental(spark: SparkSession, base: str, state: str) -> DataFrame:
         F.concat(F.lit(f"{out}/scene_id="), F.col("scene_id"), F.lit("/")).alias("output_path"),
     )
     done.write.mode("append").parquet(f"{state}/runs")
-    return spark.read.schema(corridor.FEATURE_SCHEMA).parquet(out)
+    return spark.read.schema(corridor.FEATURE_SCHEMA).parquet(out).select(*COLUMNS)
 
 
 def current_features(spark: SparkSession, state: str) -> DataFrame:
@@ -74,4 +75,4 @@ def current_features(spark: SparkSession, state: str) -> DataFrame:
     latest = spark.read.schema(RUN_SCHEMA).parquet(f"{state}/runs").groupBy("scene_id").agg(F.max_by("output_path", "run_id").alias("path"))
     run = F.regexp_extract("path", r"/run=(\d+)/", 1).cast("long")
     rows = spark.read.schema(f"{corridor.FEATURE_SCHEMA}, run long").parquet(f"{state}/features")
-    return rows.join(latest.select("scene_id", run.alias("run")), ["scene_id", "run"], "left_semi").drop("run")
+    return rows.join(latest.select("scene_id", run.alias("run")), ["scene_id", "run"], "left_semi").select(*COLUMNS)

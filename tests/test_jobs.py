@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corridorkit.operators import corridor, roads
 from corridorkit.plans import jobs
-from corridorkit.plans.incremental import run_incremental
+from corridorkit.plans.incremental import current_features, run_incremental
 from corridorkit.session import new_run_dir
 from corridorkit.sources.tables import read_table
 
@@ -27,7 +27,7 @@ def test_incremental_second_run_finds_nothing(spark, small):
     expected = full.join(pending, "scene_id", "left_semi")
     assert sorted(first.collect()) == sorted(expected.collect())
     assert run_incremental(spark, small, state).count() == 0
-    assert spark.read.parquet(f"{state}/features").count() == expected.count()
+    assert sorted(current_features(spark, state).collect()) == sorted(expected.collect())
 
 
 def test_align_roads_ids_are_dense_per_scene(spark, small):
