@@ -22,7 +22,7 @@ UNITS = (
     "|ml|cl|litres?|liters?|gallons?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|mph|kmh|percent|degrees?"
     "|dollars?|cents?|euros?|volts?|watts?|amps?|joules?|hertz|bytes?|kb|mb|gb|tb"
 )
-NUMBER = "[0-9]+(?:[.,][0-9]+)*"
+NUMBER = "[0-9]++(?:[.,][0-9]++)*+"  # possessive, as Java's regex engine would recurse once for each joined number
 NAME = r"\p{Lu}\p{Ll}+"
 # The words that a template has, as they stand in the text.
 RAW_WORDS = rf"{NUMBER}|{NAME}|(?:(?!{NAME})[\p{{L}}\p{{M}}])+"
@@ -34,7 +34,8 @@ def template_words(text: Column) -> Column:
     A name is a capital followed by small letters; words all in capitals are ordinary ones.
     """
     counted = F.regexp_replace(text, NUMBER, " 1 ")
-    measured = F.regexp_replace(counted, rf" 1 (\P{{L}}*)(?:{UNITS})(?!\p{{L}})", " 1 $1 2 ")
+    # From the start of what stands between two letters, so that long rows of numbers are read once.
+    measured = F.regexp_replace(counted, rf"(?<!\P{{L}})([^\p{{L}}1]*+1\P{{L}}*+)(?:{UNITS})(?!\p{{L}})", "$1 2 ")
     named = F.regexp_replace(measured, NAME, " 3 ")
     return F.array_remove(F.split(F.lower(named), r"[^\p{L}\p{M}1-3]+"), "")
 

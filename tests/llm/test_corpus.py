@@ -55,6 +55,13 @@ def test_benchmark_items_also_with_other_parameters(spark):
     assert sorted(r.doc_id for r in left.collect()) == [4, 5, 6, 7]
 
 
+def test_benchmark_items_after_long_rows_of_numbers(spark):
+    item = "The mill ground 40 sacks of rye and sold 12 kg of flour before noon"
+    docs = [(n, mark.join(["17"] * 50_000) + f" {item}") for n, mark in enumerate([",", ".", " ", "\n"])]
+    found = templates.benchmark_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame([(9, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == [0, 1, 2, 3]
+
+
 def test_scores_equal_one_tree_over_all_texts(spark):
     draw = random.Random(3)
     rows = [(i, words(draw, draw.randint(0, 40))) for i in range(120)] + [(200, None), (201, "É x\x0by"), (5, "again"), (None, "no id")]
