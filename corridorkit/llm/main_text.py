@@ -27,7 +27,8 @@ SAMPLE_PAGES, LAYOUTS = 300, 500  # pages that lend their texts, at most; pages
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|button|title|object|math)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"""|<(?:svg|math)(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>"""
+    r"|<(script|style|noscript|template|svg|iframe|textarea|select|button|title|object|math)(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*+>"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+(?=>)|[^>]*+)>""",
     re.IGNORECASE | re.DOTALL,
