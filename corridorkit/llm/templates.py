@@ -16,6 +16,7 @@ from corridorkit.session import bounded_broadcast
 
 WINDOW = 6
 LEAST_SHARE = 0.4
+PLAIN = 2  # form of an item without placeholders; 0 is its template as written, 1 that of its small letters
 
 UNITS = (
     "mm|cm|km|metres?|meters?|miles?|inch(?:es)?|feet|foot|yards?|mg|kg|grams?|kilograms?|tons?|tonnes?|ounces?|pounds?"
@@ -40,23 +41,45 @@ def template_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(named), r"[^\p{L}\p{M}1-3]+"), "")
 
 
-def window_hashes(words: Column) -> Column:
-    """Hash of each run of ``WINDOW`` words; shorter texts have none."""
-    last = F.size(words) - (WINDOW - 1)
-    return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, WINDOW))))
+def plain_words(text: Column) -> Column:
+    """Words and numbers as they stand, in small letters."""
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"{NUMBER}|[\p{{L}}\p{{M}}]++"), F.lit(0))
+
+
+def window_hashes(words: Column, size: Column, plain: Column) -> Column:
+    """Hash of each run of ``size`` words; shorter texts have none. Plain words never equal those of a template."""
+    last = F.size(words) - size + 1
+    return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(plain, F.slice(words, i, size))))
 
 
 def item_windows(items: DataFrame) -> DataFrame:
-    """Windows of the benchmark with their place and the words that stand there.
+    """Windows of the benchmark with their form, their place and the words that stand there.
 
-    An item counts as written and in small letters. Windows in which over half the words are
-    placeholders fit anything and are left out.
+    An item counts as written, in small letters and as plain words. Template windows in which over
+    half the words are placeholders fit anything and are left out. Plain windows are all there; an
+    item of fewer than ``WINDOW`` words is one.
     """
     texts = items.select("item_id", F.posexplode(F.array_distinct(F.array("text", F.lower("text")))).alias("form", "text"))
-    words = texts.select("item_id", "form", template_words(F.col("text")).alias("words"), F.regexp_extract_all("text", F.lit(RAW_WORDS), F.lit(0)).alias("raw"))
-    placed = words.select("item_id", "form", "words", "raw", F.posexplode(window_hashes(F.col("words"))).alias("at", "window"))
+    raw = F.regexp_extract_all("text", F.lit(RAW_WORDS), F.lit(0))
+    templates = texts.select("item_id", "form", F.lit(WINDOW).alias("size"), template_words(F.col("text")).alias("words"), raw.alias("raw"))
+    whole = items.select("item_id", F.lit(PLAIN).alias("form"), plain_words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    words = templates.unionByName(whole.select("item_id", "form", F.least(F.lit(WINDOW), F.size("words")).alias("size"), "words", F.col("words").alias("raw")))
+    is_plain = F.col("form") == PLAIN
+    placed = words.select("*", F.posexplode(window_hashes(F.col("words"), F.col("size"), is_plain)).alias("at", "window"))
     slots = F.size(F.filter(F.slice("words", F.col("at") + 1, WINDOW), lambda w: w.isin("1", "2", "3")))
-    return placed.where(slots <= WINDOW // 2).select("item_id", "form", "window", "at", F.slice("raw", F.col("at") + 1, WINDOW).alias("item_words"))
+    return placed.where(is_plain | (slots <= WINDOW // 2)).select("item_id", "form", "size", "window", "at", F.slice("raw", F.col("at") + 1, WINDOW).alias("item_words"))
+
+
+def share_found(found: Column, places: Column) -> Column:
+    """Largest share of an item's places that is found as written, in small letters too, or as plain words too.
+
+    ``found``: form and place of each window; ``places``: how many places there are up to each form.
+    """
+
+    def covered(form: int) -> Column:
+        return F.size(F.array_distinct(F.transform(F.filter(found, lambda h: h["form"] <= form), lambda h: h["at"])))
+
+    return F.greatest(*(F.try_divide(covered(form), places[form]) for form in range(PLAIN + 1)))
 
 
 def slots_agree(pairs: Column) -> Column:
@@ -71,41 +94,48 @@ def benchmark_leaks(documents: DataFrame, items: DataFrame, least_share: float =
     """Documents that hold an item: ``doc_id``, ``item_id`` and the ``share`` of its windows found.
 
     Windows at one distance between item and document are one copy, in which names, numbers and
-    units must agree one to one. An item is held if such copies cover at least ``least_share`` of
-    its distinct places. Null and empty texts hold nothing, and items of fewer than ``WINDOW`` words are
-    not told from ordinary prose. Equal texts are judged once; repeated rows are
-    returned as one.
+    units must agree one to one; plain words count wherever they stand. An item is held if at least
+    ``least_share`` of its places are found. One of fewer than ``WINDOW`` words is held where all of
+    them stand in a row, so a benchmark of single words finds them in ordinary prose too. Null and
+    empty texts hold nothing. Equal texts are judged once; repeated rows are returned as one.
     """
     windows = stored(item_windows(items.select("item_id", "text").where("text is not null").distinct()), "item-windows")
-    places = windows.groupBy("item_id").agg(F.count_distinct("at").alias("places"))
+    places = windows.groupBy("item_id").agg(F.array(*(F.count_distinct(F.when(F.col("form") <= form, F.col("at"))) for form in range(PLAIN + 1))).alias("places"))
+    sizes = sorted(r["size"] for r in windows.where(F.col("form") == PLAIN).select("size").distinct().collect())  # WINDOW at most
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")).where("text is not null")
-    words = texts.select("text_key", template_words(F.col("text")).alias("words"))
-    placed = words.select("text_key", F.posexplode(window_hashes(F.col("words"))).alias("found_at", "window"))
+    words = texts.select("text_key", template_words(F.col("text")).alias("template"), plain_words(F.col("text")).alias("plain"))
+    hashes = [window_hashes(F.col("template"), F.lit(WINDOW), F.lit(False)), *(window_hashes(F.col("plain"), F.lit(size), F.lit(True)) for size in sizes)]
+    placed = words.select("text_key", F.explode(F.array(*hashes)).alias("windows")).select("text_key", F.posexplode("windows").alias("found_at", "window"))
     known = windows.select("window", "item_id", "form", "at")
-    hits = placed.join(bounded_broadcast(known), "window").groupBy("text_key", "item_id").agg(F.collect_set(F.struct("found_at", "form", "at")).alias("hits"))
+    # Where plain words stand doesn't matter.
+    hit = F.struct(F.when(F.col("form") < PLAIN, F.col("found_at")).alias("found_at"), "form", "at")
+    hits = placed.join(bounded_broadcast(known), "window").groupBy("text_key", "item_id").agg(F.collect_set(hit).alias("hits"))
     # What could reach the share at most; only these texts are read again.
-    covered = F.size(F.array_distinct(F.transform("hits", lambda h: h["at"])))
-    hits = stored(hits.join(bounded_broadcast(places), "item_id").where(covered >= least_share * F.col("places")), "template-hits")
+    hits = stored(hits.join(bounded_broadcast(places), "item_id").where(share_found(F.col("hits"), F.col("places")) >= least_share), "template-hits")
 
     raw = F.regexp_extract_all("text", F.lit(RAW_WORDS), F.lit(0))
-    suspects = texts.join(bounded_broadcast(hits.select("text_key")), "text_key", "left_semi").groupBy("text_key").agg(F.min("text").alias("text"))
-    suspects = suspects.select("text_key", raw.alias("raw")).join(hits, "text_key")
-    copies = suspects.select("text_key", "item_id", "places", "raw", F.inline("hits")).select(
-        "text_key", "item_id", "places", "form", "at", (F.col("found_at") - F.col("at")).alias("distance"), F.slice("raw", F.col("found_at") + 1, WINDOW).alias("found_words")
+    templated = hits.withColumn("hits", F.filter("hits", lambda h: h["form"] < PLAIN)).where(F.size("hits") > 0)
+    suspects = texts.join(bounded_broadcast(templated.select("text_key")), "text_key", "left_semi").groupBy("text_key").agg(F.min("text").alias("text"))
+    suspects = suspects.select("text_key", raw.alias("raw")).join(templated, "text_key")
+    copies = suspects.select("text_key", "item_id", "raw", F.inline("hits")).select(
+        "text_key", "item_id", "form", "at", (F.col("found_at") - F.col("at")).alias("distance"), F.slice("raw", F.col("found_at") + 1, WINDOW).alias("found_words")
     )
-    spelled = windows.select("item_id", "form", "at", "item_words")
+    spelled = windows.where(F.col("form") < PLAIN).select("item_id", "form", "at", "item_words")
     both = F.zip_with("item_words", "found_words", lambda a, b: F.struct(a.alias("item"), b.alias("document")))
     slot = F.filter(both, lambda p: p["item"].rlike(rf"^[0-9]|^{NAME}$|^(?:{UNITS})$") | (F.lower(p["item"]) != F.lower(p["document"])))
     agreeing = (
         copies.join(bounded_broadcast(spelled), ["item_id", "form", "at"])
-        .select("text_key", "item_id", "places", "form", "distance", "at", slot.alias("slots"))
-        .groupBy("text_key", "item_id", "places", "form", "distance")
+        .select("text_key", "item_id", "form", "distance", "at", slot.alias("slots"))
+        .groupBy("text_key", "item_id", "form", "distance")
         .agg(F.collect_set("at").alias("ats"), F.flatten(F.collect_set("slots")).alias("slots"))
         .where(slots_agree(F.col("slots")))
+        .select("text_key", "item_id", "form", F.explode("ats").alias("at"))
     )
+    plain = hits.select("text_key", "item_id", F.inline("hits")).where(F.col("form") == PLAIN).select("text_key", "item_id", "form", "at")
     held = (
-        agreeing.groupBy("text_key", "item_id", "places").agg(F.size(F.array_distinct(F.flatten(F.collect_list("ats")))).alias("covered"))
-        .select("text_key", "item_id", (F.col("covered") / F.col("places")).alias("share")).where(F.col("share") >= least_share)
+        agreeing.unionByName(plain).groupBy("text_key", "item_id").agg(F.collect_set(F.struct("form", "at")).alias("found"))
+        .join(bounded_broadcast(places), "item_id")
+        .select("text_key", "item_id", share_found(F.col("found"), F.col("places")).alias("share")).where(F.col("share") >= least_share)
     )
     return texts.select("doc_id", "text_key").join(held, "text_key").select("doc_id", "item_id", "share").distinct()
 

@@ -55,6 +55,17 @@ def test_benchmark_items_also_with_other_parameters(spark):
     assert sorted(r.doc_id for r in left.collect()) == [4, 5, 6, 7]
 
 
+def test_benchmark_items_word_for_word(spark):
+    items = [
+        "What Is The Capital City Of France And Which River Flows Through It", "Which is larger: 3/4, 5/7, 11/13 or 17/19?",
+        "Did Jane Austen, Emily Bronte, George Eliot or Mary Shelley write Frankenstein?", "Name the largest moon", "What is 3.5 + 4?",
+    ]
+    docs = [(n, f"Some words first. {text} And more.") for n, text in enumerate(items)] + [(n + 10, text.lower()) for n, text in enumerate(items)]
+    docs += [(20, "Name the moon, the largest"), (21, "What is 2.5 + 4?"), (22, "1 1 1 1 1 1"), (23, None)]
+    found = templates.benchmark_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame([*enumerate(items), (9, "?!")], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.share) for r in found.collect()) == [(n + m, n, 1.0) for m in (0, 10) for n in range(5)]
+
+
 def test_benchmark_items_after_long_rows_of_numbers(spark):
     item = "The mill ground 40 sacks of rye and sold 12 kg of flour before noon"
     docs = [(n, mark.join(["17"] * 50_000) + f" {item}") for n, mark in enumerate([",", ".", " ", "\n"])]
