@@ -82,19 +82,22 @@ def share_found(found: Column, places: Column) -> Column:
     return F.greatest(*(F.try_divide(covered(form), places[form]) for form in range(PLAIN + 1)))
 
 
-def slots_agree(pairs: Column) -> Column:
-    """Whether pairs of words, those of an item and those of a document, match one to one."""
+def conflicts(pairs: Column) -> Column:
+    """Pairs of words, those of an item and those of a document, that don't match one to one."""
     distinct = F.array_distinct(pairs)
-    return (F.size(distinct) == F.size(F.array_distinct(F.transform(distinct, lambda p: p["item"])))) & (
+    one_to_one = (F.size(distinct) == F.size(F.array_distinct(F.transform(distinct, lambda p: p["item"])))) & (
         F.size(distinct) == F.size(F.array_distinct(F.transform(distinct, lambda p: p["document"])))
     )
+    odd = F.filter(distinct, lambda p: F.exists(distinct, lambda q: (p["item"] == q["item"]) != (p["document"] == q["document"])))
+    return F.when(one_to_one, F.filter(distinct, lambda p: F.lit(False))).otherwise(odd)
 
 
 def benchmark_leaks(documents: DataFrame, items: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """Documents that hold an item: ``doc_id``, ``item_id`` and the ``share`` of its windows found.
 
     Windows at one distance between item and document are one copy, in which names, numbers and
-    units must agree one to one; plain words count wherever they stand. An item is held if at least
+    units must agree one to one; a window with one that doesn't is left out, unless it is the same
+    word for word. Plain words count wherever they stand. An item is held if at least
     ``least_share`` of its places are found. One of fewer than ``WINDOW`` words is held where all of
     them stand in a row, so a benchmark of single words finds them in ordinary prose too. Null and
     empty texts hold nothing. Equal texts are judged once; repeated rows are returned as one.
@@ -127,9 +130,11 @@ def benchmark_leaks(documents: DataFrame, items: DataFrame, least_share: float =
         copies.join(bounded_broadcast(spelled), ["item_id", "form", "at"])
         .select("text_key", "item_id", "form", "distance", "at", slot.alias("slots"))
         .groupBy("text_key", "item_id", "form", "distance")
-        .agg(F.collect_set("at").alias("ats"), F.flatten(F.collect_set("slots")).alias("slots"))
-        .where(slots_agree(F.col("slots")))
-        .select("text_key", "item_id", "form", F.explode("ats").alias("at"))
+        .agg(F.collect_set(F.struct("at", "slots")).alias("windows"))
+        .withColumn("conflicts", conflicts(F.flatten(F.transform("windows", lambda w: w["slots"]))))
+        .select("text_key", "item_id", "form", "conflicts", F.inline("windows"))
+        .where(~F.arrays_overlap("slots", "conflicts") | F.forall("slots", lambda p: F.lower(p["item"]) == F.lower(p["document"])))
+        .select("text_key", "item_id", "form", "at")
     )
     plain = hits.select("text_key", "item_id", F.inline("hits")).where(F.col("form") == PLAIN).select("text_key", "item_id", "form", "at")
     held = (

@@ -66,6 +66,16 @@ def test_benchmark_items_word_for_word(spark):
     assert sorted((r.doc_id, r.item_id, r.share) for r in found.collect()) == [(n + m, n, 1.0) for m in (0, 10) for n in range(5)]
 
 
+def test_benchmark_items_with_some_conflicting_values(spark):
+    item = "The baker sells {} loaves each morning, keeps {} of them warm, gives {} to the poor, and has {} left by the {} bells of noon"
+    values = [(40, 15, 12, 30, 9), (50, 25, 7, 35, 9), (50, 25, 7, 35, 7)]
+    docs = [(n, item.format(*v)) for n, v in enumerate(values)] + [(4, "The baker sells 40 loaves each morning")]
+    found = templates.benchmark_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame([(9, item.format(40, 15, 12, 30, 12))], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == [0, 1, 2]
+    pairs = "array(struct('5' item, '7' document), struct('2' item, '7' document), struct('3' item, '4' document))"
+    assert [p["item"] for p in spark.range(1).select(templates.conflicts(F.expr(pairs))).first()[0]] == ["5", "2"]
+
+
 def test_benchmark_items_after_long_rows_of_numbers(spark):
     item = "The mill ground 40 sacks of rye and sold 12 kg of flour before noon"
     docs = [(n, mark.join(["17"] * 50_000) + f" {item}") for n, mark in enumerate([",", ".", " ", "\n"])]
