@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -92,6 +91,15 @@ class MeansTree:
             for likeness, child in zip((self.centres[part] @ query).tolist(), range(part.start, part.stop)):
                 heapq.heappush(queue, (-likeness, child))
 
+    def visited(self, query: np.ndarray, visits: int, held: dict[int, int], least: int) -> Iterator[int]:
+        """The first ``visits`` leaves, and more until they hold ``least`` vectors; ``held`` says how many each holds."""
+        seen = 0
+        for n, leaf in enumerate(self.visits(query)):
+            if n >= visits and seen >= least:
+                return
+            seen += held.get(leaf, 0)
+            yield leaf
+
 
 def best(queries: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each query the places of at least its ``k`` nearest vectors, ties included, and their cosines.
@@ -147,6 +155,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
     asked = stored(rows.where(is_query).join(indexed, "vector").select(F.col("vec_id").alias("query_id"), F.col("ids")[0].alias("search"), "vector"), "vector-queries")
     searches = asked.select("search", "vector").distinct()
     visits = leaf_visits(searches, indexed, shared, k)
+    held = {r["leaf"]: r["held"] for r in indexed.groupBy("leaf").agg(F.sum(F.size("ids")).alias("held")).collect()}
     # Leaves too large for one task are searched in parts.
     parts = {r.leaf: -(-r["count"] // CHUNK_ROWS) for r in indexed.groupBy("leaf").count().where(F.col("count") > CHUNK_ROWS).collect()}
 
@@ -154,7 +163,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
         for batch in filter(len, batches):
             for at in range(0, len(batch), 1_000):
                 part = batch.slice(at, 1_000)
-                to = [(i, leaf, p) for i, q in enumerate(rows_of(part, "vector")) for leaf in islice(shared.value.visits(q), visits) for p in range(parts.get(leaf, 1))]
+                to = [(i, leaf, p) for i, q in enumerate(rows_of(part, "vector")) for leaf in shared.value.visited(q, visits, held, k + 1) for p in range(parts.get(leaf, 1))]
                 places, leaves, chunks = map(pa.array, zip(*to))
                 routed = part.take(places)
                 yield pa.RecordBatch.from_arrays([*routed.columns, leaves, chunks], names=["search", "vector", "leaf", "part"])

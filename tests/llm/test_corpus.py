@@ -144,6 +144,15 @@ def test_nearest_vectors_reach_recall(spark):
     assert neighbours.nearest(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_visits_go_on_until_enough_vectors_are_seen():
+    tree = neighbours.MeansTree(np.random.default_rng(2).normal(size=(6_000, 8)))
+    leaves = list(tree.visits(np.ones(8)))
+    held = dict.fromkeys(leaves, 500) | {leaves[0]: 1, leaves[1]: 2}
+    assert list(tree.visited(np.ones(8), 1, held, 6)) == leaves[:3]
+    assert list(tree.visited(np.ones(8), 4, held, 6)) == leaves[:4]
+    assert list(tree.visited(np.ones(8), 1, held, 10**6)) == leaves
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(3, "http://a/1", "<p>é</p>"), (1, "http://a/2", "<p>é</p>"), (2, "http://a/3\r\nX: y", "other"), (4, None, None), (5, "u", ""), (2, "http://a/3\r\nX: y", "other"), (6, "v", "z" * 300_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
