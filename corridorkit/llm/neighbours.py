@@ -22,7 +22,7 @@ from corridorkit.llm.shared import stored
 SAMPLE_ROWS = 50_000  # vectors the tree is fitted on, at most; raise it with the size of the corpus
 BRANCHES, LEAF_ROWS, TURNS = 12, 500, 8
 CALIBRATION_QUERIES, RECALL = 200, 0.96
-CHUNK_ROWS = 20_000  # vectors of one leaf that are searched together
+CHUNK_ROWS = 20_000  # vectors of one leaf, and queries for it, that are searched together
 
 
 def rows_of(batch: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
@@ -131,6 +131,16 @@ def smallest(rows: DataFrame, k: int, by: list[str], order: list[Column]) -> Dat
     return rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col("_rank") <= k).drop("_rank")
 
 
+def in_parts(routed: DataFrame, indexed: DataFrame, rows: int) -> tuple[DataFrame, DataFrame]:
+    """Queries and vectors of each leaf in parts of about ``rows``; every part of one side meets every part of the other."""
+    count = lambda side, name: side.groupBy("leaf").agg(F.ceil(F.count("*") / rows).alias(name))
+    leaves = F.broadcast(count(indexed, "parts").join(count(routed, "query_parts"), "leaf"))  # a row for each leaf
+    each = lambda name: F.explode(F.sequence(F.lit(0).cast("long"), F.col(name) - 1))
+    asking = routed.join(leaves, "leaf").select(*routed.columns, F.pmod(F.xxhash64("search"), "query_parts").alias("query_part"), each("parts").alias("part"))
+    members = indexed.join(leaves, "leaf").select(*indexed.columns, F.pmod(F.xxhash64("vector"), "parts").alias("part"), each("query_parts").alias("query_part"))
+    return asking, members
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The ``k`` nearest other vectors of each query: query_id, rank, vec_id, score.
 
@@ -156,17 +166,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
     searches = asked.select("search", "vector").distinct()
     visits = leaf_visits(searches, indexed, shared, k)
     held = {r["leaf"]: r["held"] for r in indexed.groupBy("leaf").agg(F.sum(F.size("ids")).alias("held")).collect()}
-    # Leaves too large for one task are searched in parts.
-    parts = {r.leaf: -(-r["count"] // CHUNK_ROWS) for r in indexed.groupBy("leaf").count().where(F.col("count") > CHUNK_ROWS).collect()}
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            for at in range(0, len(batch), 1_000):
-                part = batch.slice(at, 1_000)
-                to = [(i, leaf, p) for i, q in enumerate(rows_of(part, "vector")) for leaf in shared.value.visited(q, visits, held, k + 1) for p in range(parts.get(leaf, 1))]
-                places, leaves, chunks = map(pa.array, zip(*to))
-                routed = part.take(places)
-                yield pa.RecordBatch.from_arrays([*routed.columns, leaves, chunks], names=["search", "vector", "leaf", "part"])
+            leaves = [list(shared.value.visited(q, visits, held, k + 1)) for q in rows_of(batch, "vector")]
+            yield batch.append_column("leaves", pa.array(leaves, pa.list_(pa.int64())))
 
     def search(queries: pa.Table, members: pa.Table) -> pa.Table:
         found = {"search": [], "vec_id": [], "score": []}
@@ -179,10 +183,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
                 found["score"] += [-s for s, _ in pairs]
         return pa.table(found, schema=pa.schema([("search", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
 
-    of_leaf = F.create_map(*[F.lit(x) for pair in parts.items() for x in pair]) if parts else None
-    chunk = F.pmod(F.xxhash64("vector"), F.coalesce(of_leaf[F.col("leaf")], F.lit(1))) if parts else F.lit(0).cast("long")
-    routed = searches.mapInArrow(route, "search long, vector array<double>, leaf long, part long").groupBy("leaf", "part")
-    hits = routed.cogroup(indexed.withColumn("part", chunk).groupBy("leaf", "part")).applyInArrow(search, "search long, vec_id long, score double")
+    routed = stored(searches.mapInArrow(route, "search long, vector array<double>, leaves array<long>"), "vector-routes")
+    asking, members = in_parts(routed.select("search", "vector", F.explode("leaves").alias("leaf")), indexed, CHUNK_ROWS)
+    key = ["leaf", "part", "query_part"]
+    hits = asking.groupBy(*key).cogroup(members.groupBy(*key)).applyInArrow(search, "search long, vec_id long, score double")
     order = [F.desc("score"), F.col("vec_id")]
     hits = smallest(hits, k + 1, ["search"], order)
     answers = asked.select("query_id", "search").join(hits, "search").where("query_id != vec_id")

@@ -153,6 +153,17 @@ def test_visits_go_on_until_enough_vectors_are_seen():
     assert list(tree.visited(np.ones(8), 1, held, 10**6)) == leaves
 
 
+def test_queries_and_vectors_of_a_leaf_meet_once_in_bounded_parts(spark):
+    routed = spark.range(900).selectExpr("id search", "array(double(id)) vector", "if(id < 880, 1L, 2L) leaf")
+    indexed = spark.range(700).selectExpr("array(double(id)) vector", "array(id) ids", "if(id < 650, 1L, 2L) leaf")
+    asking, members = neighbours.in_parts(routed, indexed, 100)
+    key = ["leaf", "part", "query_part"]
+    for side in (asking, members):
+        assert side.groupBy(*key).count().agg(F.max("count")).first()[0] < 200
+    pairs = asking.select("search", *key).join(members.select("ids", *key), key)
+    assert pairs.count() == pairs.select("search", "ids").distinct().count() == 880 * 650 + 20 * 50
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(3, "http://a/1", "<p>é</p>"), (1, "http://a/2", "<p>é</p>"), (2, "http://a/3\r\nX: y", "other"), (4, None, None), (5, "u", ""), (2, "http://a/3\r\nX: y", "other"), (6, "v", "z" * 300_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
