@@ -22,7 +22,7 @@ BLOCK_BYTES = 16 << 20  # text scored with one set of answers
 CHUNK_BYTES = 2 << 20
 ASKED = "block long, word binary, gram long, seen long"
 ANSWERS = "block long, word binary, gram long, value double"
-SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
 
 
 def chunks(lines: list[bytes]) -> Iterator[list[bytes]]:
@@ -141,7 +141,9 @@ def document_scores(documents: DataFrame, held_out: Column) -> DataFrame:
 
     A text is its words in small letters (A-Z) and one end; a null or empty one is just an end.
     ``base_score`` adds one to each word's count; ``score`` is the byte model's, for the words with a
-    space between them and the end. Repeated rows count, and are scored, as often as they come.
+    space between them and the end, and ``bits_per_byte`` its code length for each byte of these.
+    The byte model looks ``DEPTH`` bytes back and no further. Repeated rows count, and are scored, as
+    often as they come.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1))
@@ -180,14 +182,15 @@ def document_scores(documents: DataFrame, held_out: Column) -> DataFrame:
         keys, values = model.column("gram").to_numpy().view(np.uint64), model.column("value").to_numpy()
         order = np.argsort(keys)
         keys, values = keys[order], values[order]
-        lines, made, scores = lines_of(block.column("text").to_pylist()), [], []
+        lines, made, scores, lengths = lines_of(block.column("text").to_pylist()), [], [], []
         for line in lines:
             counts = np.array([*map(seen.__getitem__, line.split()), seen[END]], np.int64)
             made.append((len(counts), int((counts > 0).sum()), total, float(np.log10((counts + 1) / (total + distinct + 1)).sum())))
         for run in chunks(lines):
             found, sizes = grams_of(run)
             scores.append(np.add.reduceat(values[np.searchsorted(keys, found)], np.cumsum(sizes) - sizes))
-        columns = [block.column("doc_id"), block.column("held_out"), *map(pa.array, zip(*made)), pa.array(np.concatenate(scores))]
+            lengths.append(-scores[-1] * np.log2(10) / sizes)
+        columns = [block.column("doc_id"), block.column("held_out"), *map(pa.array, zip(*made)), pa.array(np.concatenate(scores)), pa.array(np.concatenate(lengths))]
         return pa.table(columns, names=[x.split()[0] for x in SCORES.split(", ")])
 
     weighted = grams.repartition(nearest).mapInArrow(answer, "block long, gram long, value double")

@@ -107,6 +107,8 @@ def test_scores_equal_one_tree_over_all_texts(spark):
     for r, e in zip(sorted(((r.doc_id, r.n_tokens, r.base_score, r.score) for r in got), key=key), expected, strict=True):
         assert r[:2] == e[:2] and np.allclose(r[2:], e[2:])
     assert {r.train_tokens for r in got} == {total}
+    bits = sorted(-s / math.log10(2) / (len(x) + 1) for x, s in zip(lines, scores))
+    assert np.allclose(sorted(r.bits_per_byte for r in got), bits)
     assert scoring.document_scores(spark.createDataFrame([], DOCS), held).count() == 0
 
 
