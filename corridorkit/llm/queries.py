@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corridorkit.llm import bpe, lengths, main_text, neighbours, scoring, secrets, simhash, templates, toxicity, warc
+from corridorkit.llm import bpe, collocations, jaccard, lengths, main_text, neighbours, scoring, secrets, simhash, templates, toxicity, warc, whitening
 from corridorkit.sources.tables import read_table
 
 
@@ -64,3 +64,18 @@ def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the WARC archives written from every page."""
     return warc.archive_report(read_table(spark, folder, "pages"))
+
+
+def document_similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped through shared word shingles."""
+    return jaccard.similar_documents(read_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Uncorrelated components of every vector."""
+    return whitening.components_of(whitening.whiten(whitening.on_grid(read_table(spark, folder, "embeddings"))))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed phrases of each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
