@@ -21,7 +21,7 @@ from corridorkit.operators.rasterize import buffer_cells, line_cells
 from corridorkit.operators.roads import road_scene_pairs, usable_roads
 from corridorkit.operators.scenes import valid_grids
 from corridorkit.operators.zones import attach_labels, zone_label_cells
-from corridorkit.session import bounded_broadcast
+from corridorkit.session import bounded_broadcast, written
 
 CELL_KEY = ["scene_id", "r", "c"]
 FEATURE_COLUMNS = ["b1", "b2", "b3", "b4", "b5", "b6", "b7", "b10"]
@@ -100,6 +100,13 @@ def roads_per_scene(roads: DataFrame, scenes: DataFrame) -> DataFrame:
     return per_road.groupBy("scene_id", "feature_id", "highway").agg(F.count(F.lit(1)).alias("n_cells"))
 
 
+def classify_roads(roads: DataFrame, scenes: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per scene and road the mean road probability of the ``scored`` cells that the road itself touches."""
+    cells = road_cells_per_road(roads, scenes, extra=("highway",)).join(scored.select(*CELL_KEY, "p1"), CELL_KEY)
+    judged = cells.groupBy("scene_id", "feature_id", "highway").agg(F.count(F.lit(1)).alias("n_cells"), F.avg("p1").alias("mean_p1"))
+    return judged.withColumn("prediction", F.when(F.col("mean_p1") > 0.5, 1).otherwise(0))
+
+
 def road_length_per_scene(roads: DataFrame, scenes: DataFrame) -> DataFrame:
     """Planar length in the scene CRS of the whole roads that touch each usable scene's grid."""
     pairs = road_scene_pairs(usable_roads(roads), scenes)
@@ -136,7 +143,7 @@ def road_edit_cell_delta(roads: DataFrame, scenes: DataFrame) -> DataFrame:
 
 def sample_bands(pixels: DataFrame, roads: DataFrame, scenes: DataFrame) -> DataFrame:
     """Raw current DN of each band at every corridor cell; null where there is none."""
-    corridor = buffer_road_cells(roads, scenes, 1)
+    corridor = written(buffer_road_cells(roads, scenes, 1), "corridor-cells")
     wide = current_band_columns(pixels, scenes, FEATURE_BANDS, cells=corridor)
     return corridor.join(wide, CELL_KEY, "left").select(
         *CELL_KEY, *[f"dn_{b.lower()}" for b in FEATURE_BANDS]
@@ -160,10 +167,10 @@ def corridor_features(
 ) -> DataFrame:
     """The feature table: calibrated bands and label of every kept corridor cell.
 
-    Pixels are semi-joined to the corridor before the per-cell aggregation on the same
-    key, so the pixel table is shuffled once and only corridor pixels move.
+    Only pixels of tiles that the corridor touches are shuffled, and only once: they are
+    semi-joined to the corridor before the per-cell aggregation on the same key.
     """
-    corridor = buffer_road_cells(roads, scenes, k)
+    corridor = written(buffer_road_cells(roads, scenes, k), "corridor-cells")
     wide = current_band_columns(pixels, scenes, FEATURE_BANDS, cells=corridor)
     kept = keep_signal(calibrated_features(wide))
     labelled = attach_labels(kept, zone_label_cells(zones, scenes))

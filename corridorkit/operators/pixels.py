@@ -26,6 +26,9 @@ from corridorkit.session import bounded_broadcast
 PIXEL_KEY = ["scene_id", "band", "r", "c"]
 CELL_KEY = ["scene_id", "r", "c"]
 
+# Pixels are first sorted out by square tiles of 2^6 by 2^6 cells.
+TILE_BITS = 6
+
 
 def _grid_bounds(scenes: DataFrame) -> DataFrame:
     return bounded_broadcast(
@@ -98,12 +101,17 @@ def current_band_columns(
     """One row per cell with the current DN of each band in a ``dn_<band>`` column.
 
     Per band the latest valid delivery wins (ties to the larger DN), computed in a single
-    aggregation keyed by cell.  With ``cells`` only those cells are read: the semi-join
-    is planned before the aggregation on the same key, so pixels are shuffled once.
+    aggregation keyed by cell.  With ``cells`` (a written table) only those cells are read:
+    pixels outside the square tiles that hold such cells are dropped where they are scanned,
+    and the semi-join on the cell is planned before the aggregation on the same key, so the
+    pixels that are left are shuffled once.
     """
     px = valid_pixels(pixels.where(F.col("band").isin(*bands)), scenes)
     if cells is not None:
-        px = px.join(cells.select(*CELL_KEY), CELL_KEY, "left_semi")
+        tile = [F.shiftright("r", TILE_BITS).alias("_tr"), F.shiftright("c", TILE_BITS).alias("_tc")]
+        tiles = cells.select("scene_id", *tile).distinct()
+        near = px.select("*", *tile).join(bounded_broadcast(tiles), ["scene_id", "_tr", "_tc"], "left_semi")
+        px = near.drop("_tr", "_tc").join(cells.select(*CELL_KEY), CELL_KEY, "left_semi")
     aggs = [
         F.max(F.when(F.col("band") == b, F.struct("ingested_at", "dn")))["dn"].alias(f"dn_{b.lower()}")
         for b in bands

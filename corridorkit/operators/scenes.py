@@ -44,8 +44,13 @@ def rejected_scenes(scenes: DataFrame) -> DataFrame:
 
 
 def valid_grids(scenes: DataFrame) -> DataFrame:
-    """Grid columns of the usable scenes (no rotation, UTM CRS, square cells, non-empty)."""
-    return scenes.where(scene_reason().isNull()).select(*GRID_COLUMNS)
+    """Grid columns of the scenes that cells can be computed for: no rotation and a UTM CRS.
+
+    Less strict than :func:`scene_reason`, which also reports grids that are unusual, such as cells
+    that aren't square.
+    """
+    straight = (F.col("rot_x") == 0) & (F.col("rot_y") == 0)
+    return scenes.where(straight & crs.is_utm(F.col("epsg"))).select(*GRID_COLUMNS)
 
 
 def extent_columns(prefix: str = "") -> list[F.Column]:
@@ -77,7 +82,7 @@ def scene_overlaps(scenes: DataFrame, bucket_m: float = 100_000.0) -> DataFrame:
     A bucketed box join keyed by CRS finds the pairs, so only scenes near each other are
     compared.  scene_a < scene_b; shares are the overlap over each scene's own area.
     """
-    grids = valid_grids(scenes)
+    grids = scenes.where(scene_reason().isNull())
     left = grids.select(F.col("scene_id").alias("scene_a"), "epsg", *extent_columns("l_"))
     right = grids.select(F.col("scene_id").alias("scene_b"), "epsg", *extent_columns("r_"))
     pairs = bbox_pairs(left, right, ["epsg"], bucket_m, strict=True).where(F.col("scene_a") < F.col("scene_b"))

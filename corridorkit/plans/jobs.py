@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corridorkit.operators import (
+    bayes,
     classify,
     corridor,
+    cross_validation,
     examples,
     metrics,
     pixels,
@@ -23,9 +25,10 @@ from corridorkit.operators import (
     stages,
     zones,
 )
+from corridorkit.plans import delivery
 from corridorkit.session import new_run_dir, path_exists, tune
 from corridorkit.sources import band_catalog as catalog
-from corridorkit.sources import feature_table
+from corridorkit.sources import band_images, feature_table, shapefiles
 from corridorkit.sources.tables import read_table
 
 
@@ -94,6 +97,36 @@ def stage_run_summary(spark: SparkSession, base: str) -> DataFrame:
     return stages.stage_run_summary(_t(spark, base, "stage_log"))
 
 
+# --- delivered files ----------------------------------------------------------------------
+
+
+def read_grids(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Grid of every delivered scene by its image headers; rejected scenes also go to a quarantine."""
+    out = out or new_run_dir(spark, "read_grids")
+    grids = _write(band_images.read_grids(_t(spark, base, "image_files")), f"{out}/grids")
+    _write(grids.where(~F.col("ok")), f"{out}/quarantine")
+    return grids
+
+
+def read_band_images(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Pixel rows of every delivered band image that can be read in full; the damaged ones are listed aside."""
+    out = out or new_run_dir(spark, "read_band_images")
+    runs, damaged = band_images.whole_images(_write(band_images.read_band_images(_t(spark, base, "image_files")), f"{out}/rows"))
+    _write(damaged, f"{out}/damaged")
+    return runs
+
+
+def read_shapefiles(spark: SparkSession, base: str) -> DataFrame:
+    """Features of every delivered vector layer."""
+    return shapefiles.read_shapefiles(_t(spark, base, "vector_files"))
+
+
+def export_feature_csv(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Feature table of the delivered scenes, written as CSV; scenes that ``out`` already holds are skipped."""
+    images, vectors = _t(spark, base, "image_files"), _t(spark, base, "vector_files")
+    return delivery.export_feature_csv(images, vectors, out or new_run_dir(spark, "export_feature_csv"))
+
+
 # --- pixels -------------------------------------------------------------------------------
 
 
@@ -471,6 +504,26 @@ def confusion_matrix_by_model(spark: SparkSession, base: str, out: str | None =
     return metrics.confusion_counts(preds, ["model", "split"])
 
 
+def compare_bayes_types(spark: SparkSession, base: str) -> DataFrame:
+    """Scores of multinomial and Gaussian naive Bayes on the same split."""
+    return bayes.compare_bayes_types(examples.examples(_features(spark, base)))
+
+
+def cross_validate_by_scene(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Scores of the three classifiers on scenes that they were not fitted on, written as a table."""
+    out = out or new_run_dir(spark, "cross_validate_by_scene")
+    folded = _write(cross_validation.scene_folds(examples.labelled(_features(spark, base))), f"{out}/examples")
+    preds = _write(cross_validation.fold_predictions(folded), f"{out}/predictions")
+    return _write(cross_validation.fold_scores(preds, folded.count()), f"{out}/scores")
+
+
+def classify_roads(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every mapped road with the forest's view of its own cells, written as a table."""
+    out = out or new_run_dir(spark, "classify_roads")
+    scored = classify_corridor_cells(spark, base, f"{out}/cells")
+    return _write(corridor.classify_roads(_t(spark, base, "roads"), _t(spark, base, "scenes"), scored), f"{out}/roads")
+
+
 def export_label_rasters(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     from corridorkit.sources.rasters import export_label_rasters as export
 

@@ -46,6 +46,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a folder of its own below :func:`work_dir` and read back.
+
+    What follows is planned on a table of known size instead of repeating the work.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so the path can be used by Python file functions."""
     return path[len("file:"):] if path.startswith("file:") else path

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("scenes", "band_files", "pixels", "roads", "zones", "pixel_samples", "stage_log")
+TABLES = ("scenes", "band_files", "pixels", "roads", "zones", "pixel_samples", "stage_log", "image_files", "vector_files")
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:

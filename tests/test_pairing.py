@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from corridorkit.operators import classify, roads, scenes
+from corridorkit.operators import classify, corridor, roads, scenes
 from corridorkit.operators.metrics import roc_auc
 from corridorkit.plans import jobs
 from corridorkit.plans.incremental import current_features, run_incremental
@@ -82,3 +82,10 @@ def test_text_details_of_delivered_files(spark):
 def test_area_under_the_curve_of_a_known_case(spark):
     rows = spark.createDataFrame([("m", 0.1, 0), ("m", 0.4, 1), ("m", 0.4, 0), ("m", 0.9, 1)], "model string, score double, label int")
     assert roc_auc(rows, ["model"]).first().auc == (2 + 1.5) / 4
+
+
+def test_scenes_with_oblong_cells_keep_their_roads(spark):
+    grids = spark.createDataFrame([("wide", 32633, 500_010.0, 4_000_020.0, 30.0, -15.0, 0.0, 0.0, 10, 10)], SCENES)
+    lines = spark.createDataFrame([road(1, 32633, (500_055.0, 4_000_015.0), (500_055.0, 3_999_985.0))], ROADS)
+    assert sorted((r.r, r.c) for r in corridor.road_cells(lines, grids).collect()) == [(0, 1), (1, 1), (2, 1)]
+    assert [r.reason for r in scenes.validate_scenes(grids).collect()] == ["cell"]
