@@ -7,6 +7,7 @@ word of n bytes takes O(n log n) however long it is.
 
 from __future__ import annotations
 
+import copy
 import functools
 import json
 import re
@@ -186,7 +187,8 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids",
     shared = df.sparkSession.sparkContext.broadcast(read_spec(tokenizer))  # a few MB, whatever the corpus
 
     def prepare() -> Callable[[list[str]], tuple[list, list]]:
-        c = codec(shared.value)
+        c = copy.copy(codec(shared.value))
+        c.known = {}  # the words of this task; they go with it
 
         def both(texts: list[str]) -> tuple[list, list]:
             made = c.encode(texts)

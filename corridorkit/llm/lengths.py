@@ -6,6 +6,7 @@ import base64
 import functools
 from collections.abc import Callable
 
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from corridorkit.llm.shared import stored
 
 # How byte-level rank files cut a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}+")
 BLOCK = 1024  # lengths summed in one window
 
 
@@ -27,6 +29,25 @@ def encoding(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
 
 
+def token_count(encoder: tiktoken.Encoding, text: str) -> int:
+    """Number of tokens of ``text``.
+
+    The pattern makes one piece of white space up to its last character, which goes with what follows. Very long
+    pieces of this kind overflow the encoder's stack, so they are cut out here and merged by themselves.
+    """
+    total = at = 0
+    for gap in LONG_SPACE.finditer(text):
+        end = gap.end() - (gap.end() < len(text))
+        total += len(encoder.encode_ordinary(text[at : gap.start()])) + space_tokens(encoder, text[gap.start() : end])
+        at = end
+    return total + len(encoder.encode_ordinary(text[at:]))
+
+
+def space_tokens(encoder: tiktoken.Encoding, piece: str) -> int:
+    """Number of tokens of a piece that is all white space."""
+    return len(encoder._encode_single_piece(piece))
+
+
 def with_token_counts(df: DataFrame, ranks: str, text: str = "text", name: str = "n_tokens") -> DataFrame:
     """``df`` with the token count of each whole text instead of the text; ``ranks``: path of a rank file.
 
@@ -35,8 +56,8 @@ def with_token_counts(df: DataFrame, ranks: str, text: str = "text", name: str =
     shared = df.sparkSession.sparkContext.broadcast(read_spec(ranks))  # a few MB, whatever the corpus
 
     def prepare() -> Callable[[list[str]], tuple[list[int]]]:
-        encode = encoding(shared.value).encode_ordinary
-        return lambda texts: ([len(encode(x)) for x in texts],)
+        encoder = encoding(shared.value)
+        return lambda texts: ([token_count(encoder, x) for x in texts],)
 
     return with_text_columns(df, text, T.StructType([T.StructField(name, T.LongType())]), prepare)
 

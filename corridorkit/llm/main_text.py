@@ -27,8 +27,7 @@ SAMPLE_PAGES, LAYOUTS = 300, 500  # pages that lend their texts, at most; pages
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"""|<(?:svg|math)(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>"""
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|button|title|object|math)(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|iframe|textarea|title)(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*+>"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+(?=>)|[^>]*+)>""",
     re.IGNORECASE | re.DOTALL,
@@ -40,6 +39,12 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 EMPTY = frozenset("area base col embed hr input link meta param source track".split())
+# Elements without main text. One that is never closed ends where the next block begins.
+SKIPPED = frozenset("svg select button object math".split())
+CLOSINGS = re.compile(r"</(svg|select|button|object|math)\s*>", re.IGNORECASE)
+BLOCKS = frozenset(
+    "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section table tbody td tfoot th thead tr ul".split()
+)
 # An opening tag ends an open element of these names, unless one of the last stands between.
 ENDS = {
     "li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
@@ -69,13 +74,31 @@ class Page:
         self.parents, self.depths, self.meanings, self.texts, self.linked, self.marked = [0], [0], [0], [None], [0], [False]
         self.stack, self.open = [("", 0)], Counter()
         self.run, self.in_link, self.link_chars = [], False, 0
-        end = 0
+        last = {found[1].lower(): found.start() for found in CLOSINGS.finditer(source)}
+        end, skipped = 0, ""
+        # No tag can end behind the last bracket, and none should be looked for there.
+        cut = source.rfind(">") + 1
+        source = source[:cut] + source[cut:].partition("<!--")[0].replace("<", "&lt;")
         for found in MARKUP.finditer(source):
-            self.add_text(source[end : found.start()])
+            if not skipped:
+                self.add_text(source[end : found.start()])
             end = found.end()
-            if found[3]:
-                self.add_tag(found[3].lower(), bool(found[2]), found[4])
-        self.add_text(source[end:])
+            tag, closing = (found[3] or "").lower(), bool(found[2])
+            if skipped:
+                closed = last.get(skipped, -1) >= found.start()
+                if tag == skipped and closing or not closed and tag in BLOCKS:
+                    skipped = ""
+                if not tag or tag in SKIPPED or closed:
+                    continue
+            if skipped:
+                continue
+            if tag in SKIPPED:
+                if not closing and not (found[4].endswith("/") and tag in ("svg", "math")):
+                    skipped = tag
+            elif tag:
+                self.add_tag(tag, closing, found[4])
+        if not skipped:
+            self.add_text(source[end:])
         self.end_block()
 
     def add_text(self, raw: str) -> None:

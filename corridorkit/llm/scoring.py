@@ -21,7 +21,6 @@ from corridorkit.llm.shared import stored
 BLOCK_BYTES = 16 << 20  # text scored with one set of answers
 CHUNK_BYTES = 2 << 20
 ASKED = "block long, word binary, gram long, seen long"
-ANSWERS = "block long, word binary, gram long, value double"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
 
 
@@ -170,16 +169,16 @@ def document_scores(documents: DataFrame, held_out: Column) -> DataFrame:
                 made.count(known, counts)
                 made.mix(*crown.below(bit, made.keys[TOP]))
             value += np.log10(made.chance(wanted, crown.chance(made, wanted)))
-        for at in range(0, len(where), 1 << 17):
-            part = slice(at, at + (1 << 17))
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (block[part], asked[part].view(np.int64), value[where[part]]))], names=["block", "gram", "value"])
+        for number in np.unique(block):  # one compact row for each block
+            own = block == number
+            found = [pa.array([x[own].tobytes()], pa.binary()) for x in (asked, value[where])]
+            yield pa.RecordBatch.from_arrays([pa.array([number]), *found], names=["block", "grams", "values"])
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        is_word = answers.column("word").is_valid()
-        own = answers.filter(is_word)
-        seen = dict(zip(own.column("word").to_pylist(), map(int, own.column("value").to_pylist())))
-        model = answers.filter(answers.column("gram").is_valid())
-        keys, values = model.column("gram").to_numpy().view(np.uint64), model.column("value").to_numpy()
+        own = answers.filter(answers.column("word").is_valid())
+        seen = dict(zip(own.column("word").to_pylist(), own.column("seen").to_pylist()))
+        model = answers.filter(answers.column("grams").is_valid())
+        keys, values = (np.frombuffer(b"".join(model.column(c).to_pylist()), t) for c, t in (("grams", np.uint64), ("values", np.float64)))
         order = np.argsort(keys)
         keys, values = keys[order], values[order]
         lines, made, scores, lengths = lines_of(block.column("text").to_pylist()), [], [], []
@@ -193,9 +192,6 @@ def document_scores(documents: DataFrame, held_out: Column) -> DataFrame:
         columns = [block.column("doc_id"), block.column("held_out"), *map(pa.array, zip(*made)), pa.array(np.concatenate(scores)), pa.array(np.concatenate(lengths))]
         return pa.table(columns, names=[x.split()[0] for x in SCORES.split(", ")])
 
-    weighted = grams.repartition(nearest).mapInArrow(answer, "block long, gram long, value double")
-    none = F.lit(None)
-    answers = words.select("block", "word", none.cast("long").alias("gram"), F.col("seen").cast("double").alias("value")).unionByName(
-        weighted.select("block", none.cast("binary").alias("word"), "gram", "value")
-    )
+    weighted = grams.repartition(nearest).mapInArrow(answer, "block long, grams binary, values binary")
+    answers = words.select("block", "word", "seen").unionByName(weighted, allowMissingColumns=True)
     return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORES)

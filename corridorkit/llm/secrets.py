@@ -12,8 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,18 +49,46 @@ PLUS = re.compile(r"[ \t]*\+[ \t]*")
 NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
-class Literal(NamedTuple):
-    """A value: its text, the places in the document that spell it, and whether it was quoted."""
+# Values up to this length are kept as text; of longer ones only what their score needs.
+JOINED = 4096
 
-    text: str
-    places: tuple[tuple[int, int], ...]
-    quoted: bool
 
+class Literal:
+    """A value: a string of the document, or parts put together, which it only points to."""
 
-def assignments(text: str) -> list[tuple[str, Literal]]:
+    __slots__ = ("text", "place", "parts", "letters", "quoted", "hollow")
+
+    def __init__(self, text: str | None, place: tuple[int, int] | None, parts: list[Literal], quoted: bool) -> None:
+        self.text, self.place, self.parts, self.quoted = text, place, parts, quoted
+        self.letters, self.hollow = None, None
+        if text is None:
+            self.letters = Counter()
+            for part in parts:
+                self.letters.update(part.counted())
+            self.hollow = any(part.is_placeholder() for part in parts)
+
+    def counted(self) -> Counter:
+        """How often the value has each character."""
+        return Counter(self.text) if self.letters is None else self.letters
+
+    def is_placeholder(self) -> bool:
+        """Whether the value stands for one to be filled in."""
+        if self.hollow is None:
+            self.hollow = bool(PLACEHOLDERS.search(self.text))
+        return self.hollow
+
+
+def joined(parts: list[Literal]) -> Literal:
+    """The value that ``parts`` make together."""
+    if len(parts) == 1:
+        return parts[0]
+    short = all(p.text is not None for p in parts) and sum(len(p.text) for p in parts) <= JOINED
+    return Literal("".join(p.text for p in parts) if short else None, None, parts, any(p.quoted for p in parts))
+
+
+def assignments(text: str) -> Iterator[tuple[str, Literal]]:
     """Each assignment of ``text`` as the name and the literal that reaches it."""
     known: dict[str, Literal] = {}
-    found = []
     at = 0
     while target := TARGET.search(text, at):
         at = target.end()
@@ -70,20 +97,30 @@ def assignments(text: str) -> list[tuple[str, Literal]]:
             kind = term.lastgroup
             value = term[kind]
             if kind == "reference" or kind == "bare" and value in known:
-                parts.append(known.get(value, Literal("", (), False)))
+                parts.append(known.get(value) or Literal("", None, [], False))
             elif kind == "bare" and TARGET.match(text, at):
                 break  # the next assignment of a line without separators
             else:
-                parts.append(Literal(value, (term.span(kind),), kind != "bare"))
+                parts.append(Literal(value, term.span(kind), [], kind != "bare"))
             at = term.end()
             if not (plus := PLUS.match(text, at)):
                 break
             at = plus.end()
         if parts:
-            value = Literal("".join(p.text for p in parts), sum((p.places for p in parts), ()), any(p.quoted for p in parts))
-            known[target[1]] = value
-            found.append((target[1], value))
-    return found
+            known[target[1]] = value = joined(parts)
+            yield target[1], value
+
+
+def places(value: Literal, seen: set[int]) -> Iterator[tuple[int, int]]:
+    """Places in the document that spell ``value``, without parts already ``seen``."""
+    waiting = [value]
+    while waiting:
+        part = waiting.pop()
+        if id(part) not in seen:
+            seen.add(id(part))
+            waiting += part.parts
+            if part.place:
+                yield part.place
 
 
 def name_score(name: str) -> float:
@@ -93,11 +130,12 @@ def name_score(name: str) -> float:
 
 def literal_score(value: Literal) -> float:
     """From 0 to 1, how little a literal looks like a plain word, a sentence or a placeholder."""
-    text = value.text
-    if len(text) < 6 or PLACEHOLDERS.search(text) or any(map(str.isspace, text)):
+    letters = value.counted()
+    size = sum(letters.values())
+    if size < 6 or value.is_placeholder() or any(map(str.isspace, letters)):
         return 0.0
-    bits = -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values())
-    mixed = any(map(str.isdigit, text)) and any(map(str.isalpha, text))
+    bits = -sum(n / size * math.log2(n / size) for n in letters.values())
+    mixed = any(map(str.isdigit, letters)) and any(map(str.isalpha, letters))
     return min(1.0, bits / 4 * (1.0 if mixed else 0.7 if value.quoted else 0.4))
 
 
@@ -107,11 +145,12 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
-        named = set()
+        named, seen, secret = set(), set(), []
         for name, value in assignments(text):
             sensitive = name_score(name)
             if sensitive and sensitive * literal_score(value) >= LEAST_SCORE:
-                named.update(value.places)
+                named.update(places(value, seen))
+                secret.append(value)  # its parts stay, so none of their ids is given again
         found += [("named", *place) for place in named]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 

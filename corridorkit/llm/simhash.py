@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from corridorkit.llm.batches import with_text_columns
 from corridorkit.llm.components import connected
-from corridorkit.llm.shared import stored
+from corridorkit.llm.shared import stored, unused_name
 from corridorkit.session import bounded_broadcast
 
 MAX_BITS = 3
@@ -179,12 +179,13 @@ def one_of_each(docs: DataFrame, bits: int = MAX_BITS, size: int = SHINGLE_WORDS
 
     Of repeated rows one stays; a null ``doc_id`` gives way to any other.
     """
-    printed = with_fingerprints(docs.withColumn("_row", F.monotonically_increasing_id()), size=size, name="_print", keep_text=True)
+    row, mark = unused_name(docs, "row_number"), unused_name(docs, "row_print")
+    printed = with_fingerprints(docs.withColumn(row, F.monotonically_increasing_id()), size=size, name=mark, keep_text=True)
     printed = stored(printed, "printed-documents")
-    prints = printed.select("_row", "doc_id", F.col("_print").alias("fingerprint"))
+    prints = printed.select(F.col(row).alias("_row"), "doc_id", F.col(mark).alias("fingerprint"))
     roots = connected(near_links(prints, bits))
     rows = prints.join(roots, F.col("fingerprint") == F.col("node"), "left").select("_row", "doc_id", F.coalesce("root", "fingerprint").alias("group"))
     first = rows.groupBy("group").agg(F.count("*").alias("members"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("first"))
     # The rows to drop are the smaller part. While their numbers are few they are broadcast, so no text is shuffled.
     dropped = stored(rows.join(first.where("members > 1"), "group").where("_row != first").select("_row"), "dropped-rows")
-    return printed.join(bounded_broadcast(dropped), "_row", "left_anti").select(*docs.columns)
+    return printed.join(bounded_broadcast(dropped.withColumnRenamed("_row", row)), row, "left_anti").select(*docs.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import re
 import zlib
 from collections.abc import Callable, Iterator
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corridorkit.llm.batches import with_text_columns
+from corridorkit.llm.shared import unused_name
 
 # Labelled rows of either class that the network is fitted on, at most; they come to the driver.
 ROWS_PER_CLASS = 3_000
@@ -192,7 +194,8 @@ def fit(documents: DataFrame, labels: DataFrame) -> TextNetwork:
     made.learn([t for t, h in zip(texts, held) if not h], toxic[~held])
     weights = np.array([sizes[x] / min(sizes[x], ROWS_PER_CLASS) for x in toxic])
     made.calibrate([t for t, h in zip(texts, held) if h], toxic[held], weights[held])
-    made.known = {}
+    # What was remembered of words isn't sent to the tasks, but for the empty one.
+    made.known, made.parts, made.language = {}, np.zeros((1, sum(WIDTHS), FILTERS), np.float32), np.zeros(1, np.int8)
     return made
 
 
@@ -201,7 +204,7 @@ def with_score(df: DataFrame, network: TextNetwork, text: str = "text", name: st
     shared = df.sparkSession.sparkContext.broadcast(network)  # of fixed size
 
     def prepare() -> Callable[[list[str]], tuple[list[float]]]:
-        score = shared.value.score
+        score = copy.copy(shared.value).score  # what it remembers of words goes with the task
         return lambda texts: ([score(words_of(x.lower())) for x in texts],)
 
     return with_text_columns(df, text, T.StructType([T.StructField(name, T.DoubleType())]), prepare, keep_text)
@@ -225,4 +228,5 @@ def toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` that score below 0.5, by a network fitted on all their labels."""
-    return with_score(documents, fit(documents, labels), keep_text=True).where("score < 0.5").select(*documents.columns)
+    name = unused_name(documents, "toxicity")
+    return with_score(documents, fit(documents, labels), name=name, keep_text=True).where(F.col(name) < 0.5).select(*documents.columns)
