@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corridorkit.llm.batches import CHUNK_ROWS
 from corridorkit.llm.shared import stored
 
 MIN_COUNT, MAX_WORDS, TOP = 100, 5, 2000
@@ -25,7 +26,7 @@ MIN_COUNT, MAX_WORDS, TOP = 100, 5, 2000
 TILE, CELLS_A_PAIR = 1024, 64
 # Pairs counted at a time, and ids that are given by rank and sent to all tasks (12 bytes each).
 # Rarer words and phrases beyond these are known by a hash, so the bound costs speed, never results.
-BLOCK, RANKED = 1 << 21, 1 << 22
+BLOCK, RANKED = 1 << 19, 1 << 22
 BREAK = 0
 BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
 PHRASE = "id long, lang string, words array<string>, f long"
@@ -37,6 +38,14 @@ def word_blocks(texts: Iterator[bytes]) -> Iterator[np.ndarray]:
         yield text.lower().translate(BREAKS).replace(b".", b" . ").split()
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """``batches`` in parts of at most ``rows``; memory that Arrow no longer needs goes back after each."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+            pa.default_memory_pool().release_unused()
+
+
 @dataclass
 class Ids:
     """Ids of frequent keys (64-bit hashes): their rank from 1 on, or the hash itself for those beyond the ranked ones."""
@@ -51,6 +60,10 @@ class Ids:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.ranks[at], BREAK if self.complete else beyond_ranks(keys))
 
+    def stored_as(self) -> str:
+        """Type that the ids of texts are kept in: short where all of them are ranks."""
+        return "i4" if self.complete else "i8"
+
 
 def beyond_ranks(keys: np.ndarray) -> np.ndarray:
     """Ids that no rank can have."""
@@ -107,31 +120,35 @@ def counted(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarr
 
 
 def id_texts(docs: DataFrame, ids: Ids) -> DataFrame:
-    """The ids of the words of each text, as 64-bit numbers with a break after each piece."""
+    """The ids of the words of each text, with a break after each piece; see :meth:`Ids.stored_as`."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = []
-            langs = [xxhash.xxh64_intdigest(x.encode(), 42) for x in batch.column(0).to_pylist()]
-            for seed, words in zip(langs, word_blocks(x.as_py() for x in batch.column(1))):
-                coded = pa.array(words, pa.binary()).dictionary_encode()
-                keys = [xxhash.xxh64_intdigest(w, seed) for w in coded.dictionary.to_pylist()]
-                known = np.where([w == b"." for w in coded.dictionary.to_pylist()], BREAK, ids.of(np.array(keys, np.uint64).view(np.int64)))
-                made.append(known[coded.indices.to_numpy()].astype(np.int64).tobytes() if words else b"")
+        for batch in slices(batches, CHUNK_ROWS):
+            langs, made = np.array(batch.column(0).to_pylist(), object), [b""] * len(batch)
+            for lang in set(langs):
+                own = np.flatnonzero(langs == lang)
+                words = [pa.array(w, pa.binary()) for w in word_blocks(batch.column(1)[i].as_py() for i in own.tolist())]
+                coded, seed = pa.concat_arrays(words).dictionary_encode(), xxhash.xxh64_intdigest(lang.encode(), 42)
+                distinct = coded.dictionary.to_pylist()
+                known = ids.of(np.array([xxhash.xxh64_intdigest(w, seed) for w in distinct], np.uint64).view(np.int64))
+                known[[w == b"." for w in distinct]] = BREAK
+                found = known[coded.indices.to_numpy()].astype(ids.stored_as())
+                for i, part in zip(own, np.split(found, np.cumsum([len(w) for w in words])[:-1])):
+                    made[i] = part.tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], names=["ids"])
 
     return docs.select("lang", "text").mapInArrow(encode, "ids binary")
 
 
-def pair_counts(texts: DataFrame, levels: list[Ids]) -> DataFrame:
-    """How often each two ids are neighbours, over all ``texts``."""
+def pair_counts(texts: DataFrame, kind: str, levels: list[Ids]) -> DataFrame:
+    """How often each two ids are neighbours, over all ``texts``, whose ids are of type ``kind``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in batches:
+        for batch in slices(batches, 8 * CHUNK_ROWS):
             for text in batch.column(0):
-                ids = np.frombuffer(text.as_buffer(), np.int64) if text.is_valid and len(text.as_buffer()) else np.zeros(0, np.int64)
-                held += [ids, np.zeros(1, np.int64)]
+                ids = np.frombuffer(text.as_py(), kind)
+                held += [ids, np.zeros(1, kind)]
                 size += len(ids) + 1
                 if size >= BLOCK:
                     yield from rows(np.concatenate(held))
@@ -140,7 +157,7 @@ def pair_counts(texts: DataFrame, levels: list[Ids]) -> DataFrame:
             yield from rows(np.concatenate(held))
 
     def rows(ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for part in counted(*neighbours(ids, levels)):
+        for part in counted(*neighbours(ids.astype(np.int64), levels)):
             yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in part], names=["a", "b", "f"])
 
     return texts.mapInArrow(count, "a long, b long, f long").groupBy("a", "b").agg(F.sum("f").alias("f"))
@@ -154,7 +171,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 8 * CHUNK_ROWS):
             langs, texts = batch.column(0).to_pylist(), batch.column(1)
             for lang in sorted(set(langs)):
                 words = [pa.array(w, pa.binary()) for w in word_blocks(t.as_py() for t, x in zip(texts, langs) if x == lang)]
@@ -168,9 +185,9 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
     numbered, ids = ranked(words.where(F.col("f") >= min_count).withColumn("key", F.xxhash64("lang", "word")))
     phrases = [stored(numbered.select("id", "lang", F.array("word").alias("words"), "f"), "phrases")]
-    texts, levels = stored(id_texts(docs, ids), "word-ids"), []
+    texts, kind, levels = stored(id_texts(docs, ids), "word-ids"), ids.stored_as(), []
     for _ in range(max_words - 1):
-        pairs = stored(pair_counts(texts, levels).where(F.col("f") >= min_count), "pairs")
+        pairs = stored(pair_counts(texts, kind, levels).where(F.col("f") >= min_count), "pairs")
         numbered, ids = ranked(with_pair_keys(pairs))
         first = phrases[-1].select(F.col("id").alias("a"), "lang", "words")
         last = phrases[-1].select(F.col("id").alias("b"), F.element_at("words", -1).alias("next"))
