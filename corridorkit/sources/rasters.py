@@ -2,13 +2,13 @@
 
 Cells are grouped by (scene, layer, tile) and each group, at most 256 x 256 cells, is
 written as one uncompressed single-band Int16 GeoTIFF by a pandas function on the
-executors.  The job returns a manifest with one row per written tile.  Paths must be on
-storage every executor can write to.
+executors.  The job returns a manifest with one row per written tile.  Tiles go to the same
+file system as Spark's tables and are named once they are whole, so a task that runs twice
+leaves one file for each tile.
 """
 
 from __future__ import annotations
 
-import os
 import struct
 
 import numpy as np
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from corridorkit.operators import corridor, zones
 from corridorkit.operators.scenes import valid_grids
-from corridorkit.session import bounded_broadcast, local_path
+from corridorkit.session import bounded_broadcast
+from corridorkit.sources.shared_files import new_file, shared_uri
 
 TILE = 256
 NODATA = -1
@@ -77,10 +78,8 @@ def _tile_writer(out_dir: str):
         arr[pdf["r"].to_numpy() - tr * TILE, pdf["c"].to_numpy() - tc * TILE] = pdf["value"].to_numpy()
         x0 = float(first["x0"]) + tc * TILE * float(first["dx"])
         y0 = float(first["y0"]) + tr * TILE * float(first["dy"])
-        folder = f"{out_dir}/{first['layer']}/scene_id={first['scene_id']}"
-        os.makedirs(local_path(folder), exist_ok=True)
-        path = f"{folder}/tile_{tr:05d}_{tc:05d}.tif"
-        with open(local_path(path), "wb") as fh:
+        path = f"{out_dir}/{first['layer']}/scene_id={first['scene_id']}/tile_{tr:05d}_{tc:05d}.tif"
+        with new_file(path) as fh:
             fh.write(_tiff_bytes(arr, x0, y0, float(first["dx"]), float(first["dy"]), int(first["epsg"])))
         return pd.DataFrame(
             [[first["scene_id"], first["layer"], tr, tc, path, w, h, len(pdf)]],
@@ -99,7 +98,9 @@ def export_label_rasters(roads: DataFrame, scenes: DataFrame, zone_table: DataFr
     tiled = cells.join(grids, "scene_id").withColumns(
         {"tile_r": F.floor(F.col("r") / TILE).cast("int"), "tile_c": F.floor(F.col("c") / TILE).cast("int")}
     )
-    written = tiled.groupBy("scene_id", "layer", "tile_r", "tile_c").applyInPandas(_tile_writer(out_dir), MANIFEST_SCHEMA)
+    written = tiled.groupBy("scene_id", "layer", "tile_r", "tile_c").applyInPandas(
+        _tile_writer(shared_uri(scenes.sparkSession, out_dir)), MANIFEST_SCHEMA
+    )
     # the manifest is written once, so reading it never writes the tiles a second time
     written.write.mode("overwrite").parquet(f"{out_dir}/manifest")
     return scenes.sparkSession.read.parquet(f"{out_dir}/manifest")

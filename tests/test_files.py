@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import glob
-import os
 import struct
 
 import numpy as np
+import pytest
 
 from corridorkit.sources import feature_table, rasters
+from corridorkit.sources.shared_files import file_system, new_file, shared_uri
 from corridorkit.sources.tables import read_table
 
 
@@ -22,7 +23,8 @@ def test_feature_csv_round_trip(spark, data_root, tmp_path):
 
 
 def _read_tiff(path):
-    data = open(path, "rb").read()
+    files, name = file_system(path)
+    data = files.open_input_file(name).read()
     assert data[:4] == b"II*\x00"
     (ifd,) = struct.unpack_from("<I", data, 4)
     (n,) = struct.unpack_from("<H", data, ifd)
@@ -53,3 +55,16 @@ def test_label_raster_tiles_hold_the_cells(spark, data_root, tmp_path):
         if m.layer == "road_mask":
             assert set(np.unique(arr)) <= {rasters.NODATA, rasters.ROAD_VALUE}
     assert len(glob.glob(str(tmp_path / "tiles" / "*" / "*" / "*.tif"))) == len(manifest)
+
+
+def test_files_get_their_name_once_they_are_whole(spark, tmp_path):
+    uri = shared_uri(spark, f"{tmp_path}/a b/x.bin")
+    assert uri.startswith("file:")  # the default file system of a local session
+    for content in (b"first", b"second"):  # a task that runs again replaces its file
+        with new_file(uri) as out:
+            out.write(content)
+        assert [(p.name, p.read_bytes()) for p in (tmp_path / "a b").iterdir()] == [("x.bin", content)]
+    with pytest.raises(ValueError), new_file(uri) as out:
+        out.write(b"part of")
+        raise ValueError("a lost task")
+    assert [(p.name, p.read_bytes()) for p in (tmp_path / "a b").iterdir()] == [("x.bin", b"second")]
