@@ -1,9 +1,10 @@
 """WARC archives of web pages: a deterministic sharded writer, and its reader.
 
 Records are range-sorted by page id; each range is written as files of gzip members that roll
-over at a compressed size. A task writes under a temporary name and renames each file when it
-is whole; the manifest, a table that lists the files of finished tasks, decides what belongs
-to the archive. A task that runs again writes the same bytes to the same names.
+over at a compressed size. The ranges follow from the pages alone, so the same pages give the same
+files in every run, whatever the cluster. A task writes under a temporary name and renames each
+file when it is whole; the manifest, a table that lists the files of finished tasks with their
+first and last page, decides what belongs to the archive.
 """
 
 from __future__ import annotations
@@ -11,22 +12,31 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import json
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from corridorkit.llm.shared import stored
 from corridorkit.session import new_run_dir
+from corridorkit.sources.shared_files import file_system, new_file, shared_uri
 
 ROLL_BYTES = 256 << 20
+# A range holds about RANGE_BYTES of payloads. Small tables get up to SPREAD ranges, of at least LEAST_BYTES.
+RANGE_BYTES, SPREAD, LEAST_BYTES = 1 << 30, 64, 4 << 20
+# Page ids that are looked at to cut one range from the next.
+IDS_PER_RANGE = 32
 LEVEL = 6
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-MANIFEST = "path string, records long, compressed_bytes long"
+MANIFEST = "path string, first_page long, last_page long, records long, compressed_bytes long"
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
 
@@ -77,40 +87,73 @@ def record(page: dict, date: str) -> bytes:
 
 
 class ShardWriter:
-    """Files of one range, each renamed from a temporary name once it is whole."""
+    """Files of one range, each named once it is whole."""
 
     def __init__(self, folder: str, shard: int, roll_bytes: int) -> None:
-        self.files, self.folder = fs.FileSystem.from_uri(folder)
-        self.files.create_dir(self.folder)
-        self.uri, self.shard, self.roll_bytes = folder, shard, roll_bytes
-        self.out, self.done, self.records, self.size = None, 0, 0, 0
+        self.folder, self.shard, self.roll_bytes = folder, shard, roll_bytes
+        self.file, self.done, self.row = ExitStack(), 0, None
 
-    def add(self, raw: bytes) -> Iterator[dict]:
+    def add(self, page_id: int | None, raw: bytes) -> Iterator[dict]:
         """Write one record as a gzip member; yields the manifest row of a file that became full."""
-        if self.out is None:
-            self.name = f"pages-{self.shard:06d}-{self.done:04d}.warc.gz"
-            self.temporary = f"{self.folder}/.{self.name}.{uuid.uuid4().hex}.tmp"
-            self.out, self.records, self.size = self.files.open_output_stream(self.temporary, compression=None), 0, 0
+        if self.row is None:
+            path = f"{self.folder}/pages-{self.shard:06d}-{self.done:04d}.warc.gz"
+            self.out = self.file.enter_context(new_file(path))
+            self.row = {"path": path, "first_page": page_id, "records": 0, "compressed_bytes": 0}
         pack = zlib.compressobj(LEVEL, zlib.DEFLATED, 31)
         member = pack.compress(raw) + pack.flush()
         self.out.write(member)
-        self.records, self.size = self.records + 1, self.size + len(member)
-        if self.size >= self.roll_bytes:
+        self.row["last_page"] = page_id
+        self.row["records"] += 1
+        self.row["compressed_bytes"] += len(member)
+        if self.row["compressed_bytes"] >= self.roll_bytes:
             yield from self.finish()
 
     def finish(self) -> Iterator[dict]:
-        """Give the open file its final name; yields its manifest row."""
-        if self.out is not None:
-            self.out.close()
-            self.files.move(self.temporary, f"{self.folder}/{self.name}")
-            self.out, self.done = None, self.done + 1
-            yield {"path": f"{self.uri}/{self.name}", "records": self.records, "compressed_bytes": self.size}
+        """Give the open file its name; yields its manifest row."""
+        if self.row is not None:
+            self.file.close()
+            yield self.row
+            self.row, self.done = None, self.done + 1
+
+
+def range_starts(keys: DataFrame) -> list[int]:
+    """First page id of each range but the first; the same for the same pages, however they are partitioned.
+
+    ``keys``: page_id and size of every page. The ids that cut the ranges come from those with the
+    smallest share of hashes: about ``IDS_PER_RANGE`` numbers for each ``RANGE_BYTES`` of pages reach the driver.
+    """
+    total, count = keys.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("page_id")).first()
+    ranges = max(total // RANGE_BYTES, min(SPREAD, total // LEAST_BYTES))
+    if ranges < 2:
+        return []
+    share = max(1, count // (ranges * IDS_PER_RANGE))
+    seen = keys.where(F.pmod(F.xxhash64("page_id"), F.lit(share)) == 0).groupBy("page_id").agg(F.sum("size").alias("size"))
+    seen = seen.where("page_id IS NOT NULL").toArrow().sort_by("page_id")
+    step, starts, before, current = max(1, pc.sum(seen["size"]).as_py() or 0) / ranges, [], 0, 0
+    for page_id, size in zip(seen["page_id"].to_pylist(), seen["size"].to_pylist()):
+        if before // step > current:
+            current = before // step
+            starts.append(page_id)
+        before += size
+    return starts
+
+
+def range_of(page_id: str, starts: list[int]) -> Column:
+    """Number of the range that holds a page, found in two steps so that many ranges cost few comparisons."""
+    if not starts:
+        return F.lit(0)
+    width = max(1, int(len(starts) ** 0.5))
+    groups = [starts[k : k + width] for k in range(0, len(starts), width)]
+    firsts, inner = (F.from_json(F.lit(json.dumps(x)), t) for x, t in (([g[0] for g in groups], "array<bigint>"), (groups, "array<array<bigint>>")))
+    upto = lambda numbers: F.size(F.filter(numbers, lambda start: start <= F.col(page_id)))
+    group = upto(firsts)
+    return F.when(F.col(page_id).isNull() | (group == 0), 0).otherwise((group - 1) * width + upto(F.get(inner, group - 1)))
 
 
 def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int = 0, roll_bytes: int = ROLL_BYTES) -> DataFrame:
     """Write a record per row of ``pages`` (page_id, url, html) below ``folder``; returns the manifest.
 
-    ``folder`` is a URI or absolute path that every executor can write to. Of records with
+    ``folder`` is a path as Spark takes it, on storage that every executor can write to. Of records with
     equal payloads of at least ``least_bytes`` bytes the one with the smallest page id holds
     the payload and the others revisit it. A null html is an empty payload. Repeated rows with
     the smallest id are responses too; a null id revisits any other. The date stands in each
@@ -121,7 +164,9 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int =
         F.col("url").cast("string").alias("url"),
         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("digest", F.sha1("payload"))
-    held = rows.where(F.length("payload") >= least_bytes).select("digest", "page_id", "url")
+    keys = stored(rows.select("page_id", "url", "digest", F.length("payload").cast("long").alias("size")), "archive-keys")
+    starts = range_starts(keys)
+    held = keys.where(F.col("size") >= least_bytes)
     # Only payloads that come more than once are joined back, as rows without the payload.
     shared = held.groupBy("digest").agg(F.count("*").alias("copies"), F.min(F.struct(F.col("page_id").isNull(), "page_id", "url")).alias("first"))
     shared = shared.where("copies > 1").select("digest", F.col("first.page_id").alias("original"), F.col("first.url").alias("original_url"))
@@ -130,24 +175,27 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int =
     none = F.lit(None)
     both = rows.select("page_id", "digest", F.lit(1).alias("part"), "url", "payload", none.cast("long").alias("original"), none.cast("string").alias("original_url"))
     both = both.unionByName(revisits.withColumn("part", F.lit(0)), allowMissingColumns=True)
-    ranged = both.repartitionByRange("page_id").sortWithinPartitions("page_id", "digest", "part", "url").withColumn("shard", F.spark_partition_id())
+    ranged = both.withColumn("shard", range_of("page_id", starts)).repartitionById(len(starts) + 1, "shard")
+    ranged = ranged.sortWithinPartitions("shard", "page_id", "digest", "part", "url")
+    target, manifest = shared_uri(pages.sparkSession, folder), to_arrow_schema(StructType.fromDDL(MANIFEST))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, revisit = None, {}
         done: list[dict] = []
         for batch in batches:
             for row in map(dict, map(lambda i: zip(batch.schema.names, (c[i].as_py() for c in batch.columns)), range(batch.num_rows))):
-                if out is None:
-                    out = ShardWriter(folder, row["shard"], roll_bytes)
+                if out is None or out.shard != row["shard"]:
+                    done += out.finish() if out else []
+                    out = ShardWriter(target, row["shard"], roll_bytes)
                 if not row["part"]:
                     revisit = row
                     continue
                 if revisit and (revisit["page_id"], revisit["digest"]) == (row["page_id"], row["digest"]):
                     row |= {k: revisit[k] for k in ("original", "original_url")}
-                done += out.add(record(row, date))
+                done += out.add(row["page_id"], record(row, date))
         if out is not None:
             done += out.finish()
-            yield pa.RecordBatch.from_pylist(done, schema=pa.schema([("path", pa.string()), ("records", pa.int64()), ("compressed_bytes", pa.int64())]))
+            yield pa.RecordBatch.from_pylist(done, schema=manifest)
 
     return stored(ranged.mapInArrow(write, MANIFEST), "archive-manifest")
 
@@ -175,7 +223,7 @@ def read_archives(manifest: DataFrame, payloads: bool = True) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch.column("path").to_pylist()):
-            source, name = fs.FileSystem.from_uri(path)
+            source, name = file_system(path)
             with source.open_input_stream(name, compression=None) as raw, gzip.GzipFile(fileobj=raw) as stream:
                 rows, held = [], 0
                 while found := read_record(stream):

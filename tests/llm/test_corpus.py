@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import math
 import random
 import zlib
@@ -179,3 +181,21 @@ def test_archives_round_trip(spark, tmp_path):
     files = lambda folder: {p.name: zlib.crc32(p.read_bytes()) for p in (tmp_path / folder).glob("*.gz")}
     assert files("a") == files("b") and len(files("a")) == manifest.count() == again.count() > 1
     assert warc.read_archives(warc.write_archives(pages.limit(0), str(tmp_path / "c"), "2025")).count() == 0
+
+
+def test_archives_are_equal_however_pages_are_dealt(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "LEAST_BYTES", 20_000)
+    rows = [(n * n - 500 if n else None, f"http://a/{n}", f"<p>{n % 700}" + "text " * (n % 90)) for n in range(1_000)]
+    one = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    made = {name: warc.write_archives(pages, str(tmp_path / name), "2025-01-01T00:00:00Z") for name, pages in {"a": one, "b": one.repartition(7, "html")}.items()}
+    files = lambda folder: {p.name: p.read_bytes() for p in (tmp_path / folder).iterdir() if p.suffix == ".gz"}
+    assert files("a") == files("b") and len(files("a")) > 5
+    ranges = sorted((r.first_page if r.first_page is not None else -501, r.last_page, r.records) for r in made["a"].collect())
+    assert all(last < first for (_, last, _), (first, _, _) in zip(ranges, ranges[1:])) and sum(r[2] for r in ranges) == 1_000
+    read = {r.page_id: r for r in warc.read_archives(made["b"]).collect()}
+    first = {}
+    for page_id, _, html in sorted(rows, key=lambda r: (r[0] is None, r[0])):
+        original = first.setdefault(html, page_id)
+        digest = base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
+        expected = ("response", None, html.encode()) if original == page_id else ("revisit", original, None)
+        assert (read[page_id].record_type, read[page_id].refers_to, read[page_id].payload) == expected and read[page_id].payload_digest == digest
