@@ -48,7 +48,7 @@ def road_reason() -> F.Column:
         F.col("parts").isNull() | (F.size("parts") == 0) | (min_part_size(F.col("parts")) < 2)
     )
     bad_kind = ~F.coalesce(F.col("kind").isin(*LINE_KINDS), F.lit(False))
-    bad_crs = ~crs.is_supported(F.col("epsg"))
+    bad_crs = ~F.coalesce(crs.is_supported(F.col("epsg")), F.lit(False))
     return F.when(bad_geometry, "geometry").when(bad_kind, "kind").when(bad_crs, "crs")
 
 

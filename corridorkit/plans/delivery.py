@@ -1,6 +1,6 @@
-"""From delivered band images and Shapefiles to the feature table as CSV.
+"""From delivered band images and Shapefiles to the feature table as CSV, and to road layers that fit each scene.
 
-The state of one output folder: ``csv/run=<id>/scene_id=<scene>/`` holds the tables, ``finished/`` lists the scenes of
+The state of one folder of feature tables: ``csv/run=<id>/scene_id=<scene>/`` holds the tables, ``finished/`` lists the scenes of
 each run that ended well. A scene counts as done once it is listed, so a run that broke off is repeated for
 the scenes it had begun and leaves those of earlier runs alone.
 """
@@ -12,11 +12,12 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corridorkit.operators import corridor
+from corridorkit.operators import corridor, roads
 from corridorkit.operators.numbering import number_rows
 from corridorkit.operators.roads import LINE_KINDS
+from corridorkit.operators.scenes import valid_grids
 from corridorkit.session import bounded_broadcast, path_exists, written
-from corridorkit.sources import band_images, shapefiles
+from corridorkit.sources import band_images, shapefile_writer, shapefiles
 
 CSV_COLUMNS = {"osm_rds_idx_x": "r", "osm_rds_idx_y": "c"} | {b: b for b in (*corridor.FEATURE_COLUMNS, "label")}
 CSV_SCHEMA = "osm_rds_idx_x int, osm_rds_idx_y int, " + ", ".join(f"{b} double" for b in corridor.FEATURE_COLUMNS) + ", label int, run string, scene_id string"
@@ -77,3 +78,24 @@ def export_feature_csv(images: DataFrame, vectors: DataFrame, out: str) -> DataF
     finished = spark.read.parquet(f"{out}/finished")
     table = spark.read.schema(CSV_SCHEMA).option("header", True).csv(f"{out}/csv")
     return table.join(bounded_broadcast(finished), ["scene_id", "run"], "left_semi").select("scene_id", *CSV_COLUMNS)
+
+
+def export_aligned_roads(images: DataFrame, vectors: DataFrame, out: str) -> DataFrame:
+    """Write the delivered roads that reach a scene as a Shapefile in the scene's CRS; return all of them as read back.
+
+    Scenes below ``out`` whose Shapefile is whole are skipped, so a run that broke off is continued. Scenes and road
+    layers that can't be used are listed with the reason in ``rejected_scenes/`` and ``rejected_layers/``.
+    """
+    spark, run, folder = images.sparkSession, uuid.uuid4().hex, f"{out}/layers"
+    grids = written(band_images.read_grids(images), "grids")
+    grids.where("NOT ok").select("scene_id", "n_images", "reason").write.parquet(f"{out}/rejected_scenes/run={run}")
+    shapefiles.unusable_line_layers(vectors).write.parquet(f"{out}/rejected_layers/run={run}")
+    finished = shapefile_writer.finished_layers(spark, folder).withColumnRenamed("layer", "scene_id")
+    scenes = written(delivered_scenes(grids).join(finished, "scene_id", "left_anti"), "pending-scenes")
+    if not scenes.isEmpty():
+        features = written(shapefiles.read_shapefiles(vectors), "vector-features")
+        lines = roads.align_roads(delivered_roads(features), scenes).withColumnRenamed("scene_id", "layer")
+        layers = valid_grids(scenes).select(F.col("scene_id").alias("layer"), "epsg")
+        shapefile_writer.write_line_layers(lines, layers, folder).write.parquet(f"{out}/written/run={run}")
+    back = shapefiles.read_shapefiles(shapefile_writer.layer_files(spark, folder))
+    return back.select(F.col("layer").alias("scene_id"), F.col("attributes")["id"].cast("int").alias("id"), "epsg", "parts")

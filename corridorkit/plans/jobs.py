@@ -127,6 +127,12 @@ def export_feature_csv(spark: SparkSession, base: str, out: str | None = None) -
     return delivery.export_feature_csv(images, vectors, out or new_run_dir(spark, "export_feature_csv"))
 
 
+def export_aligned_roads(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Delivered roads in the CRS of each delivered scene, written as one Shapefile for each scene that has none yet."""
+    images, vectors = _t(spark, base, "image_files"), _t(spark, base, "vector_files")
+    return delivery.export_aligned_roads(images, vectors, out or new_run_dir(spark, "export_aligned_roads"))
+
+
 # --- pixels -------------------------------------------------------------------------------
 
 

@@ -67,6 +67,13 @@ def _number(data: str, at: str, size: int, little: bool) -> str:
     return f"CAST(conv(concat({', '.join(reversed(pieces) if little else pieces)}), 16, 10) AS INT)"
 
 
+def unusable_line_layers(files: DataFrame) -> DataFrame:
+    """Layer, file and ``reason`` of each line layer that can't be placed on the map, and of those without geometry."""
+    kind = F.expr(_number("shp", "32", 4, True))
+    reason = F.coalesce("reason", F.when(F.col("epsg").isNull(), "no supported crs"))
+    return layers(files).where(F.col("shp").isNull() | kind.isin(*LINES)).select("layer", "file", reason.alias("reason")).where("reason IS NOT NULL")
+
+
 def geometry(data: bytes) -> tuple[str | None, list | None]:
     """Kind and parts of one record; null for null shapes, damaged records and other types."""
     if len(data) < 4:

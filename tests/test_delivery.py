@@ -150,3 +150,33 @@ def test_from_files_to_csv_and_on_after_a_break(spark, tmp_path):
         assert [row.b1, row.b2, row.b3, row.b4, row.b5, row.b6] == pytest.approx([dn * 2.75e-5 - 0.2 for dn in dns[:6]])
         assert row.b7 is None and row.b10 == pytest.approx(dns[6] * 0.00341802 + 149) and row.label == label
     assert delivery.export_feature_csv(images.limit(0), vectors, str(tmp_path / "none")).count() == 0
+
+
+def test_roads_are_written_as_shapefiles_in_the_crs_of_each_scene(spark, tmp_path):
+    grid = np.ones((40, 50), np.uint16)
+    images = [image(s, "B1", tiff(grid, epsg=e)) for s, e in (("north", 32633), ("east", 32634), ("flat", 3857))]
+    inside, beside = [(500_100.0, 4_000_000.0), (500_200.5, 3_999_900.0), (500_300.0, 3_999_800.25)], [(900_000.0, 4_000_000.0), (900_100.0, 4_000_000.0)]
+    split = [inside[:2], [(500_400.0, 3_999_000.0), (500_500.0, 3_999_100.0)]]
+    field = {"name": ("C", 8)}
+    vectors = [
+        *shapefile("b", 3, [[inside], None, [beside], split, [inside], [inside[:1]]], field, [("é",)] * 6, deleted=(4,), encoding="latin-1"),
+        *shapefile("a", 3, [[inside[::-1]]], field, [("x",)]),
+        *shapefile("nowhere", 3, [[inside]], field, [("x",)], prj=None),
+        *shapefile("zones", 5, [[[*inside, inside[0]]]], field, [("x",)]),
+    ]
+    images, vectors = spark.createDataFrame(images + images[:1], FILES), spark.createDataFrame(vectors + vectors[:2], FILES)
+    expected = [("north", 0, 32633, [inside[::-1]]), ("north", 1, 32633, [inside]), ("north", 2, 32633, split)]
+    rows = lambda df: sorted((r.scene_id, r.id, r.epsg, [[(p.x, p.y) for p in part] for part in r.parts]) for r in df.collect())
+    out = str(tmp_path / "out")
+    assert rows(delivery.export_aligned_roads(images.where("path NOT LIKE '%/east/%'"), vectors, out)) == expected
+    assert [(r.layer, r.reason) for r in spark.read.parquet(f"{out}/rejected_layers").collect()] == [("nowhere", "no supported crs")]
+    shp = tmp_path / "out/layers/north/north.shp"
+    before, content = shp.stat().st_mtime_ns, shp.read_bytes()
+    assert len(content) == 2 * int.from_bytes(content[24:28], "big")
+    # The next delivery brings a scene in another zone, where none of these roads lie; the finished one is left alone.
+    assert rows(delivery.export_aligned_roads(images, vectors, out)) == expected and shp.stat().st_mtime_ns == before
+    assert (tmp_path / "out/layers/east/east.shp").stat().st_size == 100
+    # Without its .shp file, which is named last, a layer counts as broken off and is written again.
+    shp.unlink()
+    assert rows(delivery.export_aligned_roads(images, vectors, out)) == expected and shp.read_bytes() == content
+    assert delivery.export_aligned_roads(images.limit(0), vectors.limit(0), str(tmp_path / "none")).count() == 0
