@@ -116,19 +116,36 @@ def polygon_cells(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return line_cells(df, keys).unionByName(polygon_interior_cells(df, keys)).distinct()
 
 
+def merged_runs(lows: str, highs: str) -> str:
+    """SQL for the union of the runs from ``lows`` to ``highs`` (columns with arrays, each sorted by itself) as array<struct<low, high>>.
+
+    At the n-th low, n runs began before. If the n-th high lies before it and does not touch, all of them have ended,
+    so a new run of the union begins.
+    """
+    first = f"filter({lows}, (x, i) -> i = 0 OR x > {highs}[greatest(i - 1, 0)] + 1)"
+    last = f"filter({highs}, (x, i) -> i = size({highs}) - 1 OR {lows}[least(i + 1, size({highs}) - 1)] > x + 1)"
+    return f"zip_with({first}, {last}, (low, high) -> struct(low, high))"
+
+
 def buffer_cells(cells: DataFrame, bounds: DataFrame, k: int, keys: Sequence[str] = ("scene_id",)) -> DataFrame:
     """Every grid cell within Chebyshev distance ``k`` of a cell, inside the grid, once.
 
     ``bounds`` has scene_id, n_rows and n_cols; ``keys`` are the grouping columns that the
     result stays distinct within (scene_id, plus for example a road class).
+
+    The cells of a grid row become runs, widened and merged, and only these are copied to the ``k`` rows on
+    either side, so what is shuffled does not grow with the number of cells that a cell reaches.
     """
     if k < 0:
         raise ValueError("k must be at least 0")
-    b = bounds.select("scene_id", F.col("n_rows").alias("_nr"), F.col("n_cols").alias("_nc"))
-    joined = cells.select(*keys, "r", "c").join(b, "scene_id")
-    r_seq = F.sequence(F.greatest(F.col("r") - k, F.lit(0)), F.least(F.col("r") + k, F.col("_nr") - 1))
-    c_seq = F.sequence(F.greatest(F.col("c") - k, F.lit(0)), F.least(F.col("c") + k, F.col("_nc") - 1))
-    grown = joined.select(*keys, F.explode(r_seq).alias("r"), "c", "_nc").select(
-        *keys, "r", F.explode(c_seq).alias("c")
+    grids = bounds.select("scene_id", F.col("n_rows").alias("_nr"), F.col("n_cols").alias("_nc"))
+    rows = cells.groupBy(*keys, "r").agg(F.sort_array(F.collect_set("c")).alias("_c"))
+    widened = rows.selectExpr(*keys, "r", f"transform(_c, c -> c - {k}) AS _low", f"transform(_c, c -> c + {k}) AS _high")
+    runs = widened.selectExpr(*keys, "r", f"{merged_runs('_low', '_high')} AS _runs").join(grids, "scene_id")
+    copied = runs.selectExpr(*keys, f"explode(sequence(greatest(r - {k}, 0), least(r + {k}, _nr - 1))) AS r", "_nc", "_runs")
+    met = copied.groupBy(*keys, "r", "_nc").agg(F.flatten(F.collect_list("_runs")).alias("_runs"))
+    ordered = met.selectExpr(*keys, "r", "_nc", "sort_array(_runs.low) AS _low", "sort_array(_runs.high) AS _high")
+    spans = ordered.selectExpr(*keys, "r", "_nc", f"explode({merged_runs('_low', '_high')}) AS _run")
+    return spans.selectExpr(*keys, "CAST(r AS INT) AS r", "explode(sequence(greatest(_run.low, 0), least(_run.high, _nc - 1))) AS c").select(
+        *keys, "r", F.col("c").cast("int")
     )
-    return grown.select(*keys, F.col("r").cast("int"), F.col("c").cast("int")).distinct()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from corridorkit.operators.rasterize import buffer_cells, line_cells, polygon_cells
@@ -153,3 +154,18 @@ def test_buffer_laws(spark):
     }
     assert as_set(one) == expected
     assert one.count() == one.select("r", "c").distinct().count()
+
+
+def test_widened_cells_equal_brute_force(spark):
+    draw = np.random.default_rng(4)
+    size = {"a": (30, 41), "b": (9, 3)}
+    cells = {(s, kind, int(draw.integers(h)), int(draw.integers(w))) for s, (h, w) in size.items() for kind in ("path", None) for _ in range(18)}
+    table = spark.createDataFrame(sorted(cells, key=str), "scene_id string, highway string, r int, c int")
+    bounds = spark.createDataFrame([(s, *hw) for s, hw in size.items()], "scene_id string, n_rows int, n_cols int")
+    for k in (0, 1, 2, 3, 7, 20):
+        near = {
+            (s, kind, y, x) for s, kind, r, c in cells
+            for y in range(max(r - k, 0), min(r + k + 1, size[s][0])) for x in range(max(c - k, 0), min(c + k + 1, size[s][1]))
+        }
+        found = [tuple(row) for row in buffer_cells(table, bounds, k, keys=("scene_id", "highway")).collect()]
+        assert len(found) == len(near) and set(found) == near
