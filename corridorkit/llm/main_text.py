@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from corridorkit.llm.batches import with_text_columns
 from corridorkit.llm.boosting import BoostedTrees
 
-SAMPLE_PAGES, LAYOUTS = 300, 500  # pages that lend their texts, at most; pages laid out from these
+# Different pages that lend their texts, at most, each of at most SAMPLE_CHARS; pages laid out from these texts.
+SAMPLE_PAGES, SAMPLE_CHARS, LAYOUTS = 300, 500_000, 500
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -257,10 +258,19 @@ def layout(texts: list[str], draw: np.random.Generator) -> str:
     return f"<html><body>{pick('notice header navigation advert form', 0.5)}{inside}{pick('advert related comments aside notice footer', 0.5)}"
 
 
+def sample_sources(pages: DataFrame, source: str) -> list[str]:
+    """The sources of ``SAMPLE_PAGES`` different pages, the same ones however the pages are dealt.
+
+    They are chosen by their hashes alone, so whole pages leave their partitions only once they are chosen.
+    """
+    hashed = pages.select(F.col(source).alias("source"), F.xxhash64(source).alias("hash")).where(F.length("source").between(1, SAMPLE_CHARS))
+    chosen = [row[0] for row in hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE_PAGES).collect()]
+    return [row[0] for row in hashed.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min("source")).select("min(source)").collect()]
+
+
 def fit(pages: DataFrame, source: str = "html", seed: int = 3) -> BoostedTrees:
-    """Trees that tell main text, learned from ``LAYOUTS`` layouts of the texts of at most ``SAMPLE_PAGES`` pages."""
-    chosen = pages.select(source).where(F.length(source) > 0).orderBy(F.xxhash64(source), source).limit(SAMPLE_PAGES).collect()
-    texts = sorted({t[:2_000] for row in chosen for t in Page(row[0]).texts if t and len(t) > 30}) or ["No text to learn from, so any sentence will do."]
+    """Trees that tell main text, learned from ``LAYOUTS`` layouts of the texts of some pages."""
+    texts = sorted({t[:2_000] for page in sample_sources(pages, source) for t in Page(page).texts if t and len(t) > 30}) or ["No text to learn from, so any sentence will do."]
     draw = np.random.default_rng(seed)
     made = [Page(layout(texts, draw)) for _ in range(LAYOUTS)]
     table = Elements(made)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from corridorkit.llm.shared import stored
 
-SAMPLE_ROWS = 50_000  # vectors the tree is fitted on, at most; raise it with the size of the corpus
+SAMPLE_ROWS = 50_000  # vectors the tree is fitted on, about, if there are more; raise it with the size of the corpus
 BRANCHES, LEAF_ROWS, TURNS = 12, 500, 8
 CALIBRATION_QUERIES, RECALL = 200, 0.96
 CHUNK_ROWS = 20_000  # vectors of one leaf, and queries for it, that are searched together
@@ -131,6 +131,13 @@ def smallest(rows: DataFrame, k: int, by: list[str], order: list[Column]) -> Dat
     return rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col("_rank") <= k).drop("_rank")
 
 
+def drawn(groups: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` vectors with their hashes, or all if there are fewer; each row is judged by its own hash where it lies."""
+    hashed = groups.select("vector", F.xxhash64("vector").alias("hash"))
+    share = rows / max(1, groups.count())
+    return hashed if share >= 1 else hashed.where(F.pmod("hash", F.lit(1 << 40)) < int(share * (1 << 40)))
+
+
 def in_parts(routed: DataFrame, indexed: DataFrame, rows: int) -> tuple[DataFrame, DataFrame]:
     """Queries and vectors of each leaf in parts of about ``rows``; every part of one side meets every part of the other."""
     count = lambda side, name: side.groupBy("leaf").agg(F.ceil(F.count("*") / rows).alias(name))
@@ -152,7 +159,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
     session = rows.sparkSession
     # Of equal vectors only the k + 1 smallest ids can be in a result.
     groups = smallest(rows, k + 1, ["vector"], [F.col("vec_id")]).groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
-    sample = groups.orderBy(F.xxhash64("vector"), "vector").limit(sample_rows).select("vector").toArrow()
+    groups = stored(groups, "vector-groups")
+    sample = drawn(groups, sample_rows).toArrow().sort_by("hash")
     if not len(sample):
         return session.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     shared = session.sparkContext.broadcast(MeansTree(rows_of(sample, "vector")))  # bounded by the sample

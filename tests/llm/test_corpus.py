@@ -199,3 +199,10 @@ def test_archives_are_equal_however_pages_are_dealt(spark, tmp_path, monkeypatch
         digest = base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
         expected = ("response", None, html.encode()) if original == page_id else ("revisit", original, None)
         assert (read[page_id].record_type, read[page_id].refers_to, read[page_id].payload) == expected and read[page_id].payload_digest == digest
+
+
+def test_vectors_for_the_tree_are_drawn_alike_from_any_partitions(spark):
+    groups = spark.range(20_000).select(F.array(F.col("id").cast("double"), F.lit(1.0)).alias("vector"))
+    draws = [{tuple(r.vector) for r in neighbours.drawn(g, 1_000).collect()} for g in (groups, groups.repartition(9))]
+    assert draws[0] == draws[1] and 850 < len(draws[0]) < 1_150
+    assert neighbours.drawn(groups, 20_000).count() == 20_000
