@@ -6,7 +6,7 @@ their table names.
 
 from __future__ import annotations
 
-from corridorkit.operators import classify, examples, metrics, pixels, roads, scenes, stages
+from corridorkit.operators import classify, composite, examples, metrics, pixels, roads, scenes, stages
 from corridorkit.sources import band_catalog, feature_table
 
 ORACLES: dict[str, str] = {
@@ -27,6 +27,7 @@ ORACLES: dict[str, str] = {
     "reflectance_histogram": pixels.REFLECTANCE_HISTOGRAM_SQL,
     "mask_cells": pixels.QA_FILL_CELLS_SQL,
     "pixel_delivery_report": pixels.PIXEL_DELIVERY_REPORT_SQL,
+    "composite_clear_pixels": composite.COMPOSITE_CLEAR_PIXELS_SQL,
     "stream_pixel_ingest": pixels.STREAM_CURRENT_PIXELS_SQL,
     "upsert_roads": roads.UPSERT_ROADS_SQL,
     "validate_roads": roads.VALIDATE_ROADS_SQL,

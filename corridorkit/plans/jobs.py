@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from corridorkit.operators import (
     bayes,
     classify,
+    composite,
     corridor,
     cross_validation,
     examples,
@@ -172,6 +173,13 @@ def pixel_delivery_report(spark: SparkSession, base: str) -> DataFrame:
     return pixels.pixel_delivery_report(_t(spark, base, "pixels"))
 
 
+def composite_clear_pixels(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """One cloud-free image for each UTM zone from all valid scenes, written by zone."""
+    out = out or new_run_dir(spark, "composite_clear_pixels")
+    image = composite.composite_clear_pixels(_t(spark, base, "pixels"), _t(spark, base, "scenes"))
+    return _write(image, f"{out}/image", ["epsg"]).select(*image.columns)
+
+
 # --- roads --------------------------------------------------------------------------------
 
 
