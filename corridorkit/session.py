@@ -64,6 +64,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a folder, through Hadoop's file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(p) and files.getFileStatus(p).isDirectory()
+
+
 # Session settings the jobs rely on.  Constraint propagation infers filters from every
 # derived column; on the geometry plans here (many computed grid columns, higher-order
 # functions) that inference costs far more optimizer time than it saves at run time.

@@ -6,15 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corridorkit.session import is_folder
+
 
 def stream_table(spark: SparkSession, folder: str, pattern: str = "*", max_files: int | None = None) -> DataFrame:
     """Parquet files of ``folder`` whose names match ``pattern``, read as a stream.
 
+    Where ``pattern`` is the name of a folder, as of a table written in several files, the files in it are meant.
     The schema is taken from the files there now.  New files dropped into the folder
     arrive as new micro-batches; the checkpoint records which files were processed, so a
     restart neither loses nor repeats any of them.
     """
     folder = folder.rstrip("/")
+    if is_folder(spark, f"{folder}/{pattern}"):
+        folder, pattern = f"{folder}/{pattern}", "*"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files:
