@@ -31,3 +31,9 @@ def test_scene_stream_reads_every_file_of_a_table(spark):
     for _ in range(2):  # a restart repeats nothing
         found = jobs.stream_corridor_features(spark, base, state).collect()
         assert sorted((x.scene_id, x.r, x.c, x.label) for x in found) == [(s, r, 1, -1) for s in ("one", "two") for r in (0, 1)]
+
+
+def test_pixel_stream_reads_every_file_of_a_table(spark):
+    rows = [("one", "B1", 0, 0, 5, LATE), ("one", "B1", 0, 0, 9, EARLY), ("one", "B1", 0, 0, 70_000, LATE), ("one", "B1", 100, 0, 3, EARLY), ("two", "B1", 0, 0, None, LATE)]
+    found = jobs.stream_pixel_ingest(spark, folder_with(spark, pixels=(rows, PIXELS))).collect()
+    assert sorted(map(tuple, found)) == [("one", "B1", 0, 0, 5, LATE), ("one", "B1", 100, 0, 3, EARLY)]
