@@ -37,3 +37,10 @@ def test_pixel_stream_reads_every_file_of_a_table(spark):
     rows = [("one", "B1", 0, 0, 5, LATE), ("one", "B1", 0, 0, 9, EARLY), ("one", "B1", 0, 0, 70_000, LATE), ("one", "B1", 100, 0, 3, EARLY), ("two", "B1", 0, 0, None, LATE)]
     found = jobs.stream_pixel_ingest(spark, folder_with(spark, pixels=(rows, PIXELS))).collect()
     assert sorted(map(tuple, found)) == [("one", "B1", 0, 0, 5, LATE), ("one", "B1", 100, 0, 3, EARLY)]
+
+
+def test_stage_stream_reads_every_file_of_a_table(spark):
+    log = [(1, "one", "align", "done", EARLY, EARLY), (2, "one", "align", "failed", LATE, None), (3, "two", "align", "started", LATE, None)]
+    schema = "run_id long, scene_id string, stage string, status string, started_at timestamp, finished_at timestamp"
+    found = jobs.stream_stage_status(spark, folder_with(spark, stage_log=(log, schema))).collect()
+    assert sorted(map(tuple, found)) == [("one", "align", 2, "failed", EARLY), ("two", "align", 1, "started", None)]
