@@ -5,7 +5,7 @@ grid CRS.  A corridor widens them by k cells (a (2k+1)^2 square, clipped to the
 The feature table joins the current band values of every corridor cell, keeps cells with
 some reflectance above zero and attaches the burned zone label.
 
-Every shuffle here is keyed by the full cell (scene_id, r, c), never by scene alone, so a
+Every shuffle here is keyed by the cell or its tile, never by scene alone, so a
 scene that holds a large share of the pixels spreads over all partitions.
 """
 
@@ -167,8 +167,7 @@ def corridor_features(
 ) -> DataFrame:
     """The feature table: calibrated bands and label of every kept corridor cell.
 
-    Only pixels of tiles that the corridor touches are shuffled, and only once: they are
-    semi-joined to the corridor before the per-cell aggregation on the same key.
+    Only pixels of the corridor are shuffled, and only once.
     """
     corridor = written(buffer_road_cells(roads, scenes, k), "corridor-cells")
     wide = current_band_columns(pixels, scenes, FEATURE_BANDS, cells=corridor)

@@ -21,13 +21,22 @@ from corridorkit.functions.calibration import (
     calibrate,
     valid_dn,
 )
-from corridorkit.session import bounded_broadcast
+from corridorkit.session import BROADCAST_BYTES_LIMIT, bounded_broadcast, written
 
 PIXEL_KEY = ["scene_id", "band", "r", "c"]
 CELL_KEY = ["scene_id", "r", "c"]
 
 # Pixels are first sorted out by square tiles of 2^6 by 2^6 cells.
 TILE_BITS = 6
+TILE = ["_tr", "_tc"]
+
+# Memory that the mask of a tile takes at most.
+MASK_BYTES = 1024
+
+
+def tile_columns() -> list[F.Column]:
+    """Row and column of the tile that a cell lies in, named as in :data:`TILE`."""
+    return [F.shiftright(side, TILE_BITS).alias(name) for side, name in zip("rc", TILE)]
 
 
 def _grid_bounds(scenes: DataFrame) -> DataFrame:
@@ -92,6 +101,28 @@ def calibrate_pixels(pixels: DataFrame, scenes: DataFrame) -> DataFrame:
     return cur.select(*PIXEL_KEY, calibrate(F.col("band"), F.col("dn")).alias("value"))
 
 
+def tile_masks(cells: DataFrame) -> DataFrame:
+    """Per tile that holds some of ``cells`` the array ``_mask``: a number for each of its rows, with a bit for each column."""
+    last = (1 << TILE_BITS) - 1
+    rows = cells.groupBy("scene_id", *tile_columns(), "r").agg(F.expr(f"bit_or(shiftleft(1L, c & {last}))").alias("bits"))
+    by_row = F.map_from_entries(F.collect_list(F.struct(F.col("r").bitwiseAND(last), "bits")))
+    tiles = rows.groupBy("scene_id", *TILE).agg(by_row.alias("_rows"))
+    return tiles.select("scene_id", *TILE, F.expr(f"transform(sequence(0, {last}), i -> coalesce(_rows[i], 0L))").alias("_mask"))
+
+
+def pixels_in(pixels: DataFrame, cells: DataFrame) -> DataFrame:
+    """``pixels`` of the given ``cells``, looked up in the masks of their tiles.
+
+    The masks take a small part of the space of the cells. They are broadcast by their number: files of
+    cells are packed so well that their size says little about the memory that they need.
+    """
+    last = (1 << TILE_BITS) - 1
+    masks = written(tile_masks(cells), "tile-masks")
+    few = masks.count() * MASK_BYTES <= BROADCAST_BYTES_LIMIT
+    near = pixels.select("*", *tile_columns()).join(F.broadcast(masks) if few else masks.hint("merge"), ["scene_id", *TILE])
+    return near.where(f"shiftright(_mask[r & {last}], c & {last}) & 1L = 1L").select(*pixels.columns)
+
+
 def current_band_columns(
     pixels: DataFrame,
     scenes: DataFrame,
@@ -101,17 +132,12 @@ def current_band_columns(
     """One row per cell with the current DN of each band in a ``dn_<band>`` column.
 
     Per band the latest valid delivery wins (ties to the larger DN), computed in a single
-    aggregation keyed by cell.  With ``cells`` (a written table) only those cells are read:
-    pixels outside the square tiles that hold such cells are dropped where they are scanned,
-    and the semi-join on the cell is planned before the aggregation on the same key, so the
-    pixels that are left are shuffled once.
+    aggregation keyed by cell.  With ``cells`` (a written table) only the pixels of those cells
+    are kept, before anything is shuffled.
     """
     px = valid_pixels(pixels.where(F.col("band").isin(*bands)), scenes)
     if cells is not None:
-        tile = [F.shiftright("r", TILE_BITS).alias("_tr"), F.shiftright("c", TILE_BITS).alias("_tc")]
-        tiles = cells.select("scene_id", *tile).distinct()
-        near = px.select("*", *tile).join(bounded_broadcast(tiles), ["scene_id", "_tr", "_tc"], "left_semi")
-        px = near.drop("_tr", "_tc").join(cells.select(*CELL_KEY), CELL_KEY, "left_semi")
+        px = pixels_in(px, cells)
     aggs = [
         F.max(F.when(F.col("band") == b, F.struct("ingested_at", "dn")))["dn"].alias(f"dn_{b.lower()}")
         for b in bands
