@@ -2,8 +2,8 @@
 
 A pixel is (scene_id, band, r, c).  Deliveries repeat, get corrected later and sometimes
 carry invalid values, so every consumer goes through :func:`current_pixels` (one value per
-pixel) or :func:`current_band_columns` (one row per cell, a column per band).  Both group
-on the full pixel or cell key, so a scene holding a large share of all pixels still spreads
+pixel) or :func:`current_band_columns` (one row per cell, a column per band).  Both deal
+the pixels out by square tiles, so a scene holding a large share of all pixels still spreads
 over every partition.
 """
 
@@ -21,12 +21,12 @@ from corridorkit.functions.calibration import (
     calibrate,
     valid_dn,
 )
-from corridorkit.session import BROADCAST_BYTES_LIMIT, bounded_broadcast, written
+from corridorkit.session import BROADCAST_BYTES_LIMIT, bounded_broadcast, spread, written
 
 PIXEL_KEY = ["scene_id", "band", "r", "c"]
 CELL_KEY = ["scene_id", "r", "c"]
 
-# Pixels are first sorted out by square tiles of 2^6 by 2^6 cells.
+# Pixels are dealt out and sorted out by square tiles of 2^6 by 2^6 cells.
 TILE_BITS = 6
 TILE = ["_tr", "_tc"]
 
@@ -39,6 +39,15 @@ def tile_columns() -> list[F.Column]:
     return [F.shiftright(side, TILE_BITS).alias(name) for side, name in zip("rc", TILE)]
 
 
+def by_tile(rows: DataFrame) -> DataFrame:
+    """``rows`` with the columns of :data:`TILE`, one tile's rows in one partition.
+
+    Groupings by a pixel or cell key together with the tile need no further shuffle. Neighbours differ
+    little, so they take a fraction of the space that rows dealt out by pixel take.
+    """
+    return spread(rows.select("*", *tile_columns()), "scene_id", *TILE)
+
+
 def _grid_bounds(scenes: DataFrame) -> DataFrame:
     return bounded_broadcast(
         scenes.select("scene_id", F.col("n_rows").alias("_nr"), F.col("n_cols").alias("_nc"))
@@ -204,9 +213,9 @@ def mask_cells(pixels: DataFrame, scenes: DataFrame, band: str = "QA_PIXEL", val
 
 def pixel_delivery_report(pixels: DataFrame) -> DataFrame:
     """Per scene and band: rows, distinct pixels, exact repeats, corrected pixels, invalid rows."""
-    copies = pixels.groupBy(*PIXEL_KEY, "ingested_at", "dn").agg(F.count(F.lit(1)).alias("copies"))
+    copies = by_tile(pixels).groupBy(*PIXEL_KEY, *TILE, "ingested_at", "dn").agg(F.count(F.lit(1)).alias("copies"))
     invalid = ~valid_dn(F.col("dn"))
-    per_pixel = copies.groupBy(*PIXEL_KEY).agg(
+    per_pixel = copies.groupBy(*PIXEL_KEY, *TILE).agg(
         F.sum("copies").alias("rows"),
         F.sum(F.col("copies") - 1).alias("repeats"),
         (F.max("ingested_at") != F.min("ingested_at")).alias("corrected"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from corridorkit.operators import pixels
@@ -11,6 +12,12 @@ PIXELS = "scene_id string, band string, r int, c int, dn int, ingested_at timest
 EARLY, LATE = datetime(2024, 1, 1), datetime(2024, 1, 2)
 
 
+def dealt_by(df) -> list[list[str]]:
+    """Columns that each shuffle of the plan deals rows out by."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [re.findall(r"([a-z_]+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)]
+
+
 def tables(spark):
     rows = [(s, b, r, c, r + c, t) for s in ("one", "two") for b in ("B1", "B2") for r in (0, 63, 64, 150) for c in (0, 62, 63, 64, 199) for t in (EARLY, LATE)]
     rows += [("one", "B1", 64, 63, 9_000, LATE), ("one", "B1", 64, 63, 9_000, LATE), ("one", "B1", 0, 0, None, LATE)]
@@ -25,3 +32,11 @@ def test_pixels_of_cells_are_found_through_tile_masks(spark):
     assert sorted(set(found.select("scene_id", "r", "c").collect())) == [("one", 63, 63), ("one", 64, 63), ("two", 150, 199)]
     assert found.count() == delivered.join(cells, ["scene_id", "r", "c"], "left_semi").count()
     assert pixels.tile_masks(cells).count() == 4  # however many cells a tile holds
+
+
+def test_delivery_report_shuffles_pixels_once(spark):
+    report = pixels.pixel_delivery_report(tables(spark)[0])
+    assert dealt_by(report) == [["scene_id", "band"], ["scene_id", "_tr", "_tc"]]
+    assert {(r.scene_id, r.band): tuple(r)[2:] for r in report.collect()} == {
+        ("one", "B1"): (43, 20, 1, 20, 1), ("one", "B2"): (40, 20, 0, 20, 0), ("two", "B1"): (40, 20, 0, 20, 0), ("two", "B2"): (40, 20, 0, 20, 0)
+    }
