@@ -87,8 +87,8 @@ def clean_pixels(pixels: DataFrame, scenes: DataFrame) -> DataFrame:
     """
     latest = F.max(F.struct("ingested_at", "dn"))
     return (
-        valid_pixels(pixels, scenes)
-        .groupBy(*PIXEL_KEY)
+        by_tile(valid_pixels(pixels, scenes))
+        .groupBy(*PIXEL_KEY, *TILE)
         .agg(latest.alias("_cur"), F.count(F.lit(1)).alias("deliveries"))
         .select(*PIXEL_KEY, F.col("_cur.dn").alias("dn"), F.col("_cur.ingested_at").alias("ingested_at"), "deliveries")
     )

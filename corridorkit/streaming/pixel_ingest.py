@@ -14,18 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corridorkit.functions.calibration import valid_dn
+from corridorkit.operators.pixels import PIXEL_KEY, TILE, by_tile
 from corridorkit.session import path_exists
 from corridorkit.streaming.common import run_to_end, stream_table
 
-PIXEL_KEY = ["scene_id", "band", "r", "c"]
-
 
 def reduce_pixels(rows: DataFrame) -> DataFrame:
     """One row per pixel: the valid delivery with the latest ingested_at, ties to larger DN."""
     latest = F.max(F.struct("ingested_at", "dn"))
     return (
-        rows.where(valid_dn(F.col("dn")))
-        .groupBy(*PIXEL_KEY)
+        by_tile(rows.where(valid_dn(F.col("dn"))))
+        .groupBy(*PIXEL_KEY, *TILE)
         .agg(latest.alias("_v"))
         .select(*PIXEL_KEY, F.col("_v.dn").alias("dn"), F.col("_v.ingested_at").alias("ingested_at"))
     )

@@ -40,3 +40,10 @@ def test_delivery_report_shuffles_pixels_once(spark):
     assert {(r.scene_id, r.band): tuple(r)[2:] for r in report.collect()} == {
         ("one", "B1"): (43, 20, 1, 20, 1), ("one", "B2"): (40, 20, 0, 20, 0), ("two", "B1"): (40, 20, 0, 20, 0), ("two", "B2"): (40, 20, 0, 20, 0)
     }
+
+
+def test_current_pixels_are_dealt_out_by_tile(spark):
+    current = pixels.clean_pixels(*tables(spark))
+    assert dealt_by(current)[0] == ["scene_id", "_tr", "_tc"]
+    found = {tuple(r)[:4]: (r.dn, r.ingested_at, r.deliveries) for r in current.collect()}
+    assert len(found) == 80 and found["one", "B1", 64, 63] == (9_000, LATE, 4) and found["one", "B1", 0, 0] == (0, LATE, 2)
