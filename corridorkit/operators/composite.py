@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from corridorkit.functions.calibration import FEATURE_BANDS
 from corridorkit.operators.corridor import FEATURE_COLUMNS, calibrated_features, keep_signal
-from corridorkit.operators.pixels import current_band_columns
+from corridorkit.operators.pixels import TILE, TILE_BITS, current_band_columns
 from corridorkit.operators.scenes import valid_grids
-from corridorkit.session import bounded_broadcast
+from corridorkit.session import bounded_broadcast, spread
 
 SQUARE_M = 30
 # Bits of the quality band for fill, dilated cloud, cirrus, cloud and cloud shadow.
@@ -26,11 +26,16 @@ def composite_clear_pixels(pixels: DataFrame, scenes: DataFrame) -> DataFrame:
     grids = valid_grids(scenes)
     current = current_band_columns(pixels, grids, (*FEATURE_BANDS, "QA_PIXEL"))
     clear = current.where(F.coalesce(F.col("dn_qa_pixel").bitwiseAND(UNCLEAR_BITS) == 0, F.lit(True)))
-    looks = keep_signal(calibrated_features(clear)).join(bounded_broadcast(grids.select("scene_id", "epsg", "x0", "y0", "dx", "dy")), "scene_id")
+    placed = clear.join(bounded_broadcast(grids.select("scene_id", "epsg", "x0", "y0", "dx", "dy")), "scene_id")
     square = [F.expr(f"floor((x0 + (c + 0.5D) * dx) / {SQUARE_M})").alias("gx"), F.expr(f"floor((y0 + (r + 0.5D) * dy) / {SQUARE_M})").alias("gy")]
-    return looks.select("epsg", *square, "scene_id", *FEATURE_COLUMNS).groupBy("epsg", "gx", "gy").agg(
+    tile = [F.shiftright(side, TILE_BITS).alias(name) for side, name in zip(("gx", "gy"), TILE)]
+    # The delivered numbers take less space than the calibrated ones, so they are dealt out first.
+    ground = spread(placed.select(*clear.columns, "epsg", *square).select("*", *tile), "epsg", *TILE)
+    looks = keep_signal(calibrated_features(ground, "epsg", "gx", "gy", *TILE))
+    merged = looks.groupBy("gx", "gy", "epsg", *TILE).agg(
         F.count("*").alias("n_obs"), F.size(F.collect_set("scene_id")).cast("long").alias("n_scenes"), *[F.median(b).alias(b) for b in FEATURE_COLUMNS]
     )
+    return merged.select("epsg", "gx", "gy", "n_obs", "n_scenes", *FEATURE_COLUMNS)
 
 
 COMPOSITE_CLEAR_PIXELS_SQL = """

@@ -150,11 +150,11 @@ def sample_bands(pixels: DataFrame, roads: DataFrame, scenes: DataFrame) -> Data
     )
 
 
-def calibrated_features(wide: DataFrame) -> DataFrame:
-    """Calibrated b1..b7 (floored reflectance) and b10 (kelvin) from dn_* columns."""
+def calibrated_features(wide: DataFrame, *extra: str) -> DataFrame:
+    """Calibrated b1..b7 (floored reflectance) and b10 (kelvin) from dn_* columns; ``extra`` columns are kept."""
     cols = [reflectance(F.col(f"dn_{b.lower()}")).alias(b.lower()) for b in REFLECTIVE_BANDS]
     cols.append(temperature(F.col("dn_b10")).alias("b10"))
-    return wide.select(*CELL_KEY, *cols)
+    return wide.select(*CELL_KEY, *extra, *cols)
 
 
 def keep_signal(features: DataFrame) -> DataFrame:

@@ -151,7 +151,7 @@ def current_band_columns(
         F.max(F.when(F.col("band") == b, F.struct("ingested_at", "dn")))["dn"].alias(f"dn_{b.lower()}")
         for b in bands
     ]
-    return px.groupBy(*CELL_KEY).agg(*aggs)
+    return by_tile(px).groupBy(*CELL_KEY, *TILE).agg(*aggs).select(*CELL_KEY, *[f"dn_{b.lower()}" for b in bands])
 
 
 def non_blank_pixels(pixels: DataFrame, scenes: DataFrame) -> DataFrame:
