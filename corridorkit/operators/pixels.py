@@ -30,8 +30,8 @@ CELL_KEY = ["scene_id", "r", "c"]
 TILE_BITS = 6
 TILE = ["_tr", "_tc"]
 
-# Memory that the mask of a tile takes at most.
-MASK_BYTES = 1024
+# Memory that a tile takes at most in a broadcast, by its name and with its mask.
+TILE_BYTES, MASK_BYTES = 128, 1024
 
 
 def tile_columns() -> list[F.Column]:
@@ -120,16 +120,21 @@ def tile_masks(cells: DataFrame) -> DataFrame:
 
 
 def pixels_in(pixels: DataFrame, cells: DataFrame) -> DataFrame:
-    """``pixels`` of the given ``cells``, looked up in the masks of their tiles.
+    """``pixels`` of the given ``cells``, sorted out by tile and then looked up in the masks of the tiles.
 
     The masks take a small part of the space of the cells. They are broadcast by their number: files of
-    cells are packed so well that their size says little about the memory that they need.
+    cells are packed so well that their size says little about the memory that they need. Where they are
+    too many for that, the shorter list of tiles still keeps most other pixels out of the shuffle.
     """
     last = (1 << TILE_BITS) - 1
     masks = written(tile_masks(cells), "tile-masks")
-    few = masks.count() * MASK_BYTES <= BROADCAST_BYTES_LIMIT
-    near = pixels.select("*", *tile_columns()).join(F.broadcast(masks) if few else masks.hint("merge"), ["scene_id", *TILE])
-    return near.where(f"shiftright(_mask[r & {last}], c & {last}) & 1L = 1L").select(*pixels.columns)
+    n = masks.count()
+    tiles, masks = masks.select("scene_id", *TILE), masks.toDF("_scene", "_row", "_col", "_mask")
+    tiles = F.broadcast(tiles) if n * TILE_BYTES <= BROADCAST_BYTES_LIMIT else tiles.hint("merge")
+    masks = F.broadcast(masks) if n * MASK_BYTES <= BROADCAST_BYTES_LIMIT else masks.hint("merge")
+    near = pixels.select("*", *tile_columns()).join(tiles, ["scene_id", *TILE], "left_semi")
+    among = f"scene_id = _scene AND _tr = _row AND _tc = _col AND shiftright(_mask[r & {last}], c & {last}) & 1L = 1L"
+    return near.join(masks, F.expr(among), "left_semi").select(*pixels.columns)
 
 
 def current_band_columns(
