@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from corridorkit.llm import collocations, jaccard, whitening
+from corridorkit.session import work_dir
 
 
 def prose(draw: random.Random, n: int, syllables: tuple[str, ...] = ("ra", "to", "mi", "lek", "su", "on")) -> list[str]:
@@ -66,6 +68,19 @@ def test_similar_documents_of_odd_tables(spark):
     assert jaccard.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_similar_documents_write_less_than_the_texts_take(spark):
+    draw = random.Random(8)
+    words = prose(draw, 3_000)
+    texts = [" ".join(draw.choices(words, k=2_000)) for _ in range(200)]
+
+    def on_disk() -> int:
+        return sum(f.stat().st_size for f in Path(work_dir(spark)).rglob("*.parquet") if f.is_file())
+
+    before = on_disk()
+    assert jaccard.similar_documents(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).count() == len(texts)
+    assert on_disk() - before < sum(map(len, texts))
+
+
 def test_whitening_equals_a_dense_calculation(spark):
     draw = np.random.default_rng(4)
     vectors = (draw.normal(size=(60, 5)) @ draw.normal(size=(5, 5))).round(3)
