@@ -18,13 +18,13 @@ def with_text_columns(
     df: DataFrame,
     text: str,
     fields: T.StructType,
-    prepare: Callable[[], Callable[[list[str]], tuple[list, ...]]],
+    prepare: Callable[[], Callable[[list[str]], tuple[list | pa.Array, ...]]],
     keep_text: bool = False,
 ) -> DataFrame:
     """``df`` with the columns of ``fields`` computed from each whole text.
 
     ``prepare`` runs once per task and returns the function that maps a few texts to one
-    list of values per new column. A null text counts as empty. A column of ``df`` that has the
+    list or Arrow array of values per new column. A null text counts as empty. A column of ``df`` that has the
     name of a new column is replaced. The text itself comes back only if ``keep_text``.
     """
     others = [f for f in df.schema.fields if f.name not in {*fields.names, text}]
@@ -40,7 +40,8 @@ def with_text_columns(
             for at in range(0, batch.num_rows, CHUNK_ROWS):
                 part = batch.slice(at, CHUNK_ROWS)
                 texts = [x or "" for x in part.column(part.num_columns - 1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns[:passed], *map(pa.array, each(texts), new_types)], names=names)
+                made = [x.cast(t) if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(each(texts), new_types)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:passed], *made], names=names)
 
-    made = source.mapInArrow(run, schema)
-    return made.select(*[f"`{c}`" for c in df.columns if c in names], *[f"`{n}`" for n in fields.names if n not in df.columns])
+    rows = source.mapInArrow(run, schema)
+    return rows.select(*[f"`{c}`" for c in df.columns if c in names], *[f"`{n}`" for n in fields.names if n not in df.columns])

@@ -12,10 +12,13 @@ import functools
 import json
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,7 @@ from corridorkit.llm.batches import with_text_columns
 # Pieces of text whose encoding a Python worker remembers before it starts over.
 REMEMBERED = 400_000
 NEVER = 1 << 62
+ID_LIST = pa.list_(pa.int32())
 
 
 def byte_letters() -> list[str]:
@@ -50,22 +54,24 @@ class Merges:
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return np.where(self.keys[at] == wanted, self.ranks[at], NEVER)
 
-    def apply(self, words: list[list[int]]) -> list[list[int]]:
-        """Each word after every merge: lowest rank first, the leftmost of equal ranks first."""
-        out = list(words)
-        sizes = np.array([max(len(w) - 1, 0).bit_length() for w in words])
-        for k in np.unique(sizes[sizes > 0]):
-            chosen = np.flatnonzero(sizes == k)
-            for at, ids in zip(chosen, self._together([words[i] for i in chosen], 1 << int(k))):
-                out[at] = ids
-        return out
+    def apply(self, ids: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+        """Each word after every merge: lowest rank first, the leftmost of equal ranks first.
+
+        ``ids`` holds the words one after another, ``lengths`` the number of ids of each.
+        """
+        sizes = np.frexp(lengths - 1)[1]  # the powers of two that hold the words
+        made, order = [pa.array([], ID_LIST)], []
+        for k in np.unique(sizes):
+            chosen = sizes == k
+            order.append(np.flatnonzero(chosen))
+            made.append(self._together(ids[np.repeat(chosen, lengths)], lengths[chosen], 1 << int(k)))
+        return pa.concat_arrays(made).take(pa.array(np.argsort(np.concatenate(order)) if order else [], pa.int64()))
 
-    def _together(self, words: list[list[int]], size: int) -> list[list[int]]:
+    def _together(self, flat: np.ndarray, lengths: np.ndarray, size: int) -> pa.ListArray:
         """Merge words of at most ``size`` ids in step, each with a segment tree of its own."""
-        n, width = len(words), size + 2  # a free cell at either end
-        lengths = np.fromiter(map(len, words), np.int64, n)
-        ids = np.full((n, width), -1, np.int64)
-        ids[np.arange(width) < lengths[:, None] + 1] = np.fromiter(chain.from_iterable([-1, *w] for w in words), np.int64)
+        n, width = len(lengths), size + 2  # a free cell at either end
+        ids, cells = np.full((n, width), -1, np.int64), np.arange(width)
+        ids[(cells > 0) & (cells <= lengths[:, None])] = flat
         after = np.tile(np.arange(1, width + 1), n)
         before = np.tile(np.arange(-1, width - 1), n)
         tree = np.full((n, 2 * size), NEVER, np.int64)
@@ -96,9 +102,28 @@ class Merges:
                 under = root + 2 * node
                 tree[root + node] = np.minimum(tree[under], tree[under + 1])
         rows = ids.reshape(n, width)
-        kept = rows[rows >= 0].tolist()
-        ends = np.cumsum((rows >= 0).sum(axis=1)).tolist()
-        return [kept[a:b] for a, b in zip([0, *ends], ends)]
+        return lists(rows[rows >= 0], (rows >= 0).sum(axis=1))
+
+
+def lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    """``values`` cut into lists of ``counts`` values."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), values.astype(np.int32))
+
+
+def joined(parts: pa.ListArray, numbers: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    """For each of ``counts`` so many of ``numbers``: the parts with these numbers as one list."""
+    taken = parts.take(pa.array(numbers))
+    ends = taken.offsets.to_numpy()[np.append(0, np.cumsum(counts)).astype(np.int64)]
+    return pa.ListArray.from_arrays(ends, taken.values)
+
+
+def numbering() -> defaultdict:
+    """A mapping that numbers its keys from 0 as they are first looked up."""
+    return defaultdict(count().__next__)
+
+
+def lengths_of(items: list) -> np.ndarray:
+    return np.fromiter(map(len, items), np.int64, len(items))
 
 
 class WordCodec:
@@ -117,17 +142,25 @@ class WordCodec:
         if model["type"] != "BPE" or steps != ["NFC", "Replace", "Lowercase"]:
             raise ValueError("expected a lower-casing BPE tokenizer with word ends")
         letters = byte_letters()
-        self.inner = [vocab[x] for x in letters]
-        self.last = [vocab[x + end] for x in letters]
+        self.inner = np.array([vocab[x] for x in letters])
+        self.last = np.array([vocab[x + end] for x in letters])
         pairs = [x if isinstance(x, list) else x.split(" ") for x in model["merges"]]
         self.merges = Merges([(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs])
-        self.tokens = {i: t for t, i in vocab.items()} | {x["id"]: x["content"] for x in spec["added_tokens"]}
+        tokens = {i: t for t, i in vocab.items()} | {x["id"]: x["content"] for x in spec["added_tokens"]}
+        self.tokens = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.string())
         self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")).findall
         # str.split also cuts at four separators that aren't white space.
         self.separators, self.spaces = re.compile("[\x1c-\x1f]").search, regex.compile(r"\P{White_Space}+").findall
-        self.known: dict[str | int, list[int]] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start over with the special tokens as the only known pieces."""
+        ids = list(self.special.values())
+        self.known, self.learned = numbering(), pa.array([[i] for i in ids], ID_LIST)
+        for i in ids:
+            self.known[i]
 
     def pieces(self, text: str) -> list[str | int]:
         """A text as lower-cased pieces without white space, and ids of special tokens."""
@@ -140,28 +173,33 @@ class WordCodec:
                 out += self.spaces(part) if self.separators(part) else part.split()
         return out
 
-    def learn(self, pieces: set[str]) -> None:
-        """Remember the ids of new pieces; a piece may hold several words."""
-        pieces = list(pieces)
-        words = list(map(self.words, pieces))
-        raw = [w.encode() for w in set(chain.from_iterable(words))]
-        made = self.merges.apply([[*map(self.inner.__getitem__, w[:-1]), self.last[w[-1]]] for w in raw])
-        ids = {w.decode(): x for w, x in zip(raw, made)}
-        self.known.update(zip(pieces, (ids[w[0]] if len(w) == 1 else [i for x in w for i in ids[x]] for w in words)))
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces, in the order of their numbers; a piece may hold several words."""
+        words, known = list(map(self.words, pieces)), numbering()
+        numbers = np.fromiter(map(known.__getitem__, chain.from_iterable(words)), np.int64)
+        raw = [w.encode() for w in known]
+        letters, lengths = np.frombuffer(b"".join(raw), np.uint8), lengths_of(raw)
+        ids, ends = self.inner[letters], np.cumsum(lengths) - 1
+        ids[ends] = self.last[letters[ends]]
+        made = joined(self.merges.apply(ids, lengths), numbers, lengths_of(words))
+        self.learned = pa.concat_arrays([self.learned, made])
+
+    def token_ids(self, texts: list[str]) -> pa.ListArray:
         """Ids of each whole text."""
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        split = list(map(self.pieces, texts))
-        new = set(chain.from_iterable(split)).difference(self.known)
-        self.known.update((x, [x]) for x in new if isinstance(x, int))
-        self.learn({x for x in new if isinstance(x, str)})
-        return [list(chain.from_iterable(map(self.known.__getitem__, x))) for x in split]
+            self.forget()
+        split, before = list(map(self.pieces, texts)), len(self.known)
+        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
+        self.learn(list(islice(self.known, before, None)))
+        return joined(self.learned, numbers, lengths_of(split))
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of each whole text as plain lists."""
+        return self.token_ids(texts).to_pylist()
 
-    def decode(self, ids: list[int]) -> str:
-        """The tokens of ``ids`` with a space between them, as files without a decoder define it."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The tokens of each text with a space between them, as files without a decoder define it."""
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.tokens.take(ids.values)), " ")
 
 
 @functools.lru_cache(maxsize=2)
@@ -186,13 +224,13 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids",
     fields = T.StructType([T.StructField(ids, T.ArrayType(T.IntegerType())), T.StructField(decoded, T.StringType())])
     shared = df.sparkSession.sparkContext.broadcast(read_spec(tokenizer))  # a few MB, whatever the corpus
 
-    def prepare() -> Callable[[list[str]], tuple[list, list]]:
+    def prepare() -> Callable[[list[str]], tuple[pa.Array, pa.Array]]:
         c = copy.copy(codec(shared.value))
-        c.known = {}  # the words of this task; they go with it
+        c.forget()  # what this copy learns goes with the task
 
-        def both(texts: list[str]) -> tuple[list, list]:
-            made = c.encode(texts)
-            return made, list(map(c.decode, made))
+        def both(texts: list[str]) -> tuple[pa.Array, pa.Array]:
+            made = c.token_ids(texts)
+            return made, c.decode(made)
 
         return both
 
