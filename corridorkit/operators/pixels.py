@@ -21,6 +21,7 @@ from corridorkit.functions.calibration import (
     calibrate,
     valid_dn,
 )
+from corridorkit.operators.numbering import number_rows
 from corridorkit.session import BROADCAST_BYTES_LIMIT, bounded_broadcast, spread, written
 
 PIXEL_KEY = ["scene_id", "band", "r", "c"]
@@ -30,6 +31,9 @@ CELL_KEY = ["scene_id", "r", "c"]
 TILE_BITS = 6
 TILE = ["_tr", "_tc"]
 
+# Where whole bands are summarized, pixels are dealt out by blocks of 2^10 by 2^10 cells.
+BLOCK_BITS = 10
+
 # Memory that a tile takes at most in a broadcast, by its name and with its mask.
 TILE_BYTES, MASK_BYTES = 128, 1024
 
@@ -48,9 +52,9 @@ def by_tile(rows: DataFrame) -> DataFrame:
     return spread(rows.select("*", *tile_columns()), "scene_id", *TILE)
 
 
-def _grid_bounds(scenes: DataFrame) -> DataFrame:
+def _grid_bounds(scenes: DataFrame, *extra: str) -> DataFrame:
     return bounded_broadcast(
-        scenes.select("scene_id", F.col("n_rows").alias("_nr"), F.col("n_cols").alias("_nc"))
+        scenes.select("scene_id", F.col("n_rows").alias("_nr"), F.col("n_cols").alias("_nc"), *extra)
     )
 
 
@@ -58,11 +62,11 @@ def _inside(r: str = "r", c: str = "c") -> F.Column:
     return F.col(r).between(0, F.col("_nr") - 1) & F.col(c).between(0, F.col("_nc") - 1)
 
 
-def valid_pixels(pixels: DataFrame, scenes: DataFrame) -> DataFrame:
-    """Delivered rows with a DN in 0..65535 inside the grid of a known scene."""
+def valid_pixels(pixels: DataFrame, scenes: DataFrame, *extra: str) -> DataFrame:
+    """Delivered rows with a DN in 0..65535 inside the grid of a known scene, with ``extra`` columns of the scene."""
     return (
         pixels.where(valid_dn(F.col("dn")))
-        .join(_grid_bounds(scenes), "scene_id")
+        .join(_grid_bounds(scenes, *extra), "scene_id")
         .where(_inside())
         .drop("_nr", "_nc")
     )
@@ -180,17 +184,38 @@ def band_statistics(pixels: DataFrame, scenes: DataFrame) -> DataFrame:
     )
 
 
+def numbered_scenes(scenes: DataFrame) -> DataFrame:
+    """Grid size of each scene and a number ``_scene`` for its name, written as a small table."""
+    numbers = number_rows(scenes.select("scene_id").where("scene_id IS NOT NULL").distinct(), ["scene_id"])
+    named = scenes.join(numbers.select("scene_id", F.col("id").cast("long").alias("_scene")), "scene_id")
+    return written(named.select("scene_id", "n_rows", "n_cols", "_scene"), "numbered-scenes")
+
+
 def band_quantiles_approx(pixels: DataFrame, scenes: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 1st, 50th and 99th percentiles of calibrated values per scene and band.
 
     ``percentile_approx`` keeps a bounded quantile summary per group and merges partial
     summaries, so no group is ever collected; rank error is at most n / accuracy.
+
+    Pixels are dealt out and sorted by numbers instead of names, which takes a fraction of the memory. A
+    block of a scene's band stays together, so that few partial summaries are made. Calibration keeps the
+    order of values, so it is left to the quantiles.
     """
-    cur = calibrate_pixels(pixels, scenes)
-    q = F.percentile_approx("value", [0.01, 0.5, 0.99], accuracy)
-    return cur.groupBy("scene_id", "band").agg(q.alias("_q")).select(
-        "scene_id", "band",
-        F.col("_q")[0].alias("q01"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q99"),
+    grids, n = numbered_scenes(scenes), len(FEATURE_BANDS)
+    names = F.array(*map(F.lit, FEATURE_BANDS))
+    rows = valid_pixels(pixels.where(F.col("band").isin(*FEATURE_BANDS)), grids, "_scene").select(
+        (F.col("_scene") * n + F.array_position(names, F.col("band")) - 1).alias("_group"),
+        F.expr(f"shiftleft(CAST(shiftright(r, {BLOCK_BITS}) AS LONG), 32) + shiftright(c, {BLOCK_BITS})").alias("_block"),
+        F.expr("shiftleft(CAST(r AS LONG), 32) + c").alias("_cell"),
+        "ingested_at", "dn",
+    )
+    latest = F.max(F.struct("ingested_at", "dn"))["dn"]
+    current = spread(rows, "_group", "_block").groupBy("_group", "_block", "_cell").agg(latest.alias("dn"))
+    found = current.groupBy("_group").agg(F.percentile_approx("dn", [0.01, 0.5, 0.99], accuracy).alias("_q")).select(
+        F.expr(f"_group div {n}").alias("_scene"), F.get(names, (F.col("_group") % n).cast("int")).alias("band"), "_q"
+    )
+    return found.join(bounded_broadcast(grids.select("scene_id", "_scene").distinct()), "_scene").select(
+        "scene_id", "band", *[calibrate(F.col("band"), F.col("_q")[i]).alias(q) for i, q in enumerate(["q01", "q50", "q99"])]
     )
 
 
