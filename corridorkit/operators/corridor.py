@@ -52,8 +52,12 @@ def _bounds(scenes: DataFrame) -> DataFrame:
 
 def buffer_road_cells(roads: DataFrame, scenes: DataFrame, k: int = 1) -> DataFrame:
     """The corridor: every grid cell within k cells of a road cell (diagonals included), once."""
-    cells = road_cells_per_road(roads, scenes).select(*CELL_KEY).distinct()
-    return buffer_cells(cells, _bounds(scenes), k)
+    return corridor_of(road_cells_per_road(roads, scenes), scenes, k)
+
+
+def corridor_of(per_road: DataFrame, scenes: DataFrame, k: int = 1) -> DataFrame:
+    """The corridor around the cells of :func:`road_cells_per_road`."""
+    return buffer_cells(per_road.select(*CELL_KEY).distinct(), _bounds(scenes), k)
 
 
 def corridor_share_per_scene(roads: DataFrame, scenes: DataFrame) -> DataFrame:
@@ -102,7 +106,15 @@ def roads_per_scene(roads: DataFrame, scenes: DataFrame) -> DataFrame:
 
 def classify_roads(roads: DataFrame, scenes: DataFrame, scored: DataFrame) -> DataFrame:
     """Per scene and road the mean road probability of the ``scored`` cells that the road itself touches."""
-    cells = road_cells_per_road(roads, scenes, extra=("highway",)).join(scored.select(*CELL_KEY, "p1"), CELL_KEY)
+    return judged_roads(road_cells_per_road(roads, scenes, extra=("highway",)), scored)
+
+
+def judged_roads(per_road: DataFrame, scored: DataFrame) -> DataFrame:
+    """:func:`classify_roads` for cells that are already known.
+
+    ``per_road`` comes from :func:`road_cells_per_road`, with the column ``highway``.
+    """
+    cells = per_road.join(scored.select(*CELL_KEY, "p1"), CELL_KEY)
     judged = cells.groupBy("scene_id", "feature_id", "highway").agg(F.count(F.lit(1)).alias("n_cells"), F.avg("p1").alias("mean_p1"))
     return judged.withColumn("prediction", F.when(F.col("mean_p1") > 0.5, 1).otherwise(0))
 
@@ -165,11 +177,16 @@ def keep_signal(features: DataFrame) -> DataFrame:
 def corridor_features(
     scenes: DataFrame, pixels: DataFrame, roads: DataFrame, zones: DataFrame, k: int = 1
 ) -> DataFrame:
-    """The feature table: calibrated bands and label of every kept corridor cell.
+    """The feature table: calibrated bands and label of every kept corridor cell."""
+    return features_around(road_cells_per_road(roads, scenes), scenes, pixels, zones, k)
+
+
+def features_around(per_road: DataFrame, scenes: DataFrame, pixels: DataFrame, zones: DataFrame, k: int = 1) -> DataFrame:
+    """The feature table of the corridor around the cells of :func:`road_cells_per_road`.
 
     Only pixels of the corridor are shuffled, and only once.
     """
-    corridor = written(buffer_road_cells(roads, scenes, k), "corridor-cells")
+    corridor = written(corridor_of(per_road, scenes, k), "corridor-cells")
     wide = current_band_columns(pixels, scenes, FEATURE_BANDS, cells=corridor)
     kept = keep_signal(calibrated_features(wide))
     labelled = attach_labels(kept, zone_label_cells(zones, scenes))

@@ -489,9 +489,13 @@ def predict_unlabelled(spark: SparkSession, base: str, out: str | None = None) -
 
 def classify_corridor_cells(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Road probability of every corridor feature row, written partitioned by scene_id."""
-    model, _, _ = _forest_and_examples(spark, base)
-    feats = corridor_features_frame(spark, base)
     out = out or new_run_dir(spark, "classify_corridor_cells")
+    return _score_cells(spark, base, corridor_features_frame(spark, base), out)
+
+
+def _score_cells(spark: SparkSession, base: str, feats: DataFrame, out: str) -> DataFrame:
+    """Feature rows scored by the forest, written below ``out``."""
+    model, _, _ = _forest_and_examples(spark, base)
     preds = classify.score_by_threshold(model, feats)
     return _write(preds, f"{out}/predictions", ["scene_id"]).select("scene_id", "r", "c", "p1", "prediction")
 
@@ -532,10 +536,15 @@ def cross_validate_by_scene(spark: SparkSession, base: str, out: str | None = No
 
 
 def classify_roads(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Every mapped road with the forest's view of its own cells, written as a table."""
+    """Every mapped road with the forest's view of its own cells, written as a table.
+
+    The cells of the roads are found once, for the corridor as well as for the roads.
+    """
+    s, p, r, z = _corridor_inputs(spark, base)
     out = out or new_run_dir(spark, "classify_roads")
-    scored = classify_corridor_cells(spark, base, f"{out}/cells")
-    return _write(corridor.classify_roads(_t(spark, base, "roads"), _t(spark, base, "scenes"), scored), f"{out}/roads")
+    per_road = _write(corridor.road_cells_per_road(r, s, extra=("highway",)), f"{out}/road_cells")
+    scored = _score_cells(spark, base, corridor.features_around(per_road, s, p, z), f"{out}/cells")
+    return _write(corridor.judged_roads(per_road, scored), f"{out}/roads")
 
 
 def export_label_rasters(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -89,3 +89,10 @@ def test_roads_judged_by_their_own_cells(spark, data_root):
         assert got[key].n_cells == len(p) and got[key].mean_p1 == pytest.approx(np.mean(p)) and got[key].prediction == int(got[key].mean_p1 > 0.5)
     touched = {(r.scene_id, r.feature_id): r.n_cells for r in jobs.roads_per_scene(spark, folder).collect()}
     assert all(r.n_cells <= touched[k] for k, r in got.items())
+
+
+def test_cells_of_roads_are_found_once(spark, data_root, monkeypatch):
+    pair, calls = corridor.road_scene_pairs, []
+    monkeypatch.setattr(corridor, "road_scene_pairs", lambda *a, **k: calls.append(1) or pair(*a, **k))
+    judged = jobs.classify_roads(spark, f"{data_root}/sf0.001")
+    assert len(calls) == 1 and judged.count() > 0
