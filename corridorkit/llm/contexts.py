@@ -43,14 +43,16 @@ def grams_of(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
     Before a line stand ``DEPTH`` line ends.
     """
-    data = np.frombuffer(END * DEPTH + b"".join(line + END * DEPTH for line in lines), np.uint8).astype(np.uint64)
+    data = np.frombuffer(END * DEPTH + b"".join(line + END * DEPTH for line in lines), np.uint8)
     sizes = np.fromiter(map(len, lines), np.int64, len(lines)) + 1
-    starts = DEPTH + np.concatenate([[0], np.cumsum(sizes + DEPTH - 1)[:-1]])
-    at = np.repeat(starts - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
-    grams = np.zeros(len(data), np.uint64)
+    grams, own = data.astype(np.uint64), np.ones(len(data), bool)
     for back in range(1, DEPTH + 1):
         grams[back:] |= data[:-back] << np.uint64(8 * (DEPTH + 1 - back))
-    return (grams | data)[at], sizes
+    own[:DEPTH] = False
+    after = DEPTH + np.cumsum(sizes + DEPTH - 1)
+    for back in range(1, DEPTH):
+        own[after - back] = False
+    return grams[own], sizes
 
 
 def summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:

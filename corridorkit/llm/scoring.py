@@ -7,11 +7,11 @@ neither model has to fit in one place.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +42,11 @@ def lines_of(texts: list[str | None]) -> list[bytes]:
     return [b" ".join((t or "").encode().lower().split()) for t in texts]
 
 
+def tokens_of(lines: list[bytes]) -> pa.ListArray:
+    """Words of each line, then one end."""
+    return pc.split_pattern(pa.array([line + b" " + END if line else END for line in lines], pa.binary()), b" ")
+
+
 def tally(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct grams of ``lines`` and their counts."""
     parts = [np.unique(grams_of(run)[0], return_counts=True) for run in chunks(lines)]
@@ -55,22 +60,19 @@ def asked_by(block: pa.Table) -> pa.Table:
     """Distinct words and grams of one block, with their counts in its training documents."""
     held, lines = block.column("held_out").to_pylist(), lines_of(block.column("text").to_pylist())
     training, rest = [x for x, h in zip(lines, held) if not h], [x for x, h in zip(lines, held) if h]
-    words = Counter()
-    for line in training:
-        words.update(line.split())
-    words[END] = len(training)
-    for line in rest:
-        words.update(dict.fromkeys(line.split(), 0))
     (known, counts), (other, _) = tally(training), tally(rest)
     other = np.setdiff1d(other, known, assume_unique=True)
+    uses, new = (pa.chunked_array([tokens_of(run).flatten() for run in chunks(x)], pa.binary()) for x in (training, rest))
+    (words, uses), new = pc.value_counts(uses).flatten(), pc.unique(new)
+    new = new.filter(pc.invert(pc.is_in(new, value_set=words)))
     number = block.column("block")[0].as_py()
     grams = np.concatenate([known, other]).view(np.int64)
-    blank = len(words), len(grams)
+    blank = len(words) + len(new), len(grams)
     return pa.table({
         "block": pa.array(np.full(sum(blank), number)),
-        "word": pa.concat_arrays([pa.array(list(words), pa.binary()), pa.nulls(blank[1], pa.binary())]),
+        "word": pa.concat_arrays([words, new, pa.nulls(blank[1], pa.binary())]),
         "gram": pa.concat_arrays([pa.nulls(blank[0], pa.int64()), pa.array(grams)]),
-        "seen": pa.array(np.concatenate([np.fromiter(words.values(), np.int64, blank[0]), counts, np.zeros(len(other), np.int64)])),
+        "seen": pa.array(np.concatenate([uses, np.zeros(len(new), np.int64), counts, np.zeros(len(other), np.int64)])),
     })
 
 
@@ -176,20 +178,19 @@ def document_scores(documents: DataFrame, held_out: Column) -> DataFrame:
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         own = answers.filter(answers.column("word").is_valid())
-        seen = dict(zip(own.column("word").to_pylist(), own.column("seen").to_pylist()))
         model = answers.filter(answers.column("grams").is_valid())
         keys, values = (np.frombuffer(b"".join(model.column(c).to_pylist()), t) for c, t in (("grams", np.uint64), ("values", np.float64)))
-        order = np.argsort(keys)
-        keys, values = keys[order], values[order]
-        lines, made, scores, lengths = lines_of(block.column("text").to_pylist()), [], [], []
-        for line in lines:
-            counts = np.array([*map(seen.__getitem__, line.split()), seen[END]], np.int64)
-            made.append((len(counts), int((counts > 0).sum()), total, float(np.log10((counts + 1) / (total + distinct + 1)).sum())))
-        for run in chunks(lines):
+        words, uses = own.column("word"), own.column("seen").to_numpy()
+        parts = []
+        for run in chunks(lines_of(block.column("text").to_pylist())):
+            tokens = tokens_of(run)
+            counts = uses[pc.index_in(tokens.flatten(), value_set=words)]
+            starts = tokens.offsets.to_numpy()[:-1]
+            known, base = np.add.reduceat(counts > 0, starts, dtype=np.int64), np.add.reduceat(np.log10((counts + 1) / (total + distinct + 1)), starts)
             found, sizes = grams_of(run)
-            scores.append(np.add.reduceat(values[np.searchsorted(keys, found)], np.cumsum(sizes) - sizes))
-            lengths.append(-scores[-1] * np.log2(10) / sizes)
-        columns = [block.column("doc_id"), block.column("held_out"), *map(pa.array, zip(*made)), pa.array(np.concatenate(scores)), pa.array(np.concatenate(lengths))]
+            scores = np.add.reduceat(values[pc.index_in(pa.array(found), value_set=pa.array(keys))], np.cumsum(sizes) - sizes)
+            parts.append((np.diff(tokens.offsets).astype(np.int64), known, np.full(len(run), total), base, scores, -scores * np.log2(10) / sizes))
+        columns = [block.column("doc_id"), block.column("held_out"), *map(np.concatenate, zip(*parts))]
         return pa.table(columns, names=[x.split()[0] for x in SCORES.split(", ")])
 
     weighted = grams.repartition(nearest).mapInArrow(answer, "block long, grams binary, values binary")

@@ -109,11 +109,22 @@ def test_scores_equal_one_tree_over_all_texts(spark):
     for r, e in zip(sorted(((r.doc_id, r.n_tokens, r.base_score, r.score) for r in got), key=key), expected, strict=True):
         assert r[:2] == e[:2] and np.allclose(r[2:], e[2:])
     assert {r.train_tokens for r in got} == {total}
+    assert sorted(r.n_known for r in got) == sorted(sum(counts[w] > 0 for w in [*x.split(), contexts.END]) for x in lines)
     bits = sorted(-s / math.log10(2) / (len(x) + 1) for x, s in zip(lines, scores))
     assert np.allclose(sorted(r.bits_per_byte for r in got), bits)
     assert scoring.document_scores(spark.createDataFrame([], DOCS), held).count() == 0
 
 
+def test_each_line_has_its_tokens_and_grams_and_one_end():
+    lines = scoring.lines_of([None, "One  two\x0bone", "", "\t", "É", "abcdefgh"])
+    assert scoring.tokens_of(lines).to_pylist() == [[*line.split(), contexts.END] for line in lines]
+    grams, sizes = contexts.grams_of(lines)
+    padded = [contexts.END * contexts.DEPTH + line + contexts.END for line in lines]
+    expected = [p[at - contexts.DEPTH : at][::-1] + p[at : at + 1] for p in padded for at in range(contexts.DEPTH, len(p))]
+    assert [int(g).to_bytes(contexts.DEPTH + 1) for g in grams] == expected
+    assert sizes.tolist() == [len(line) + 1 for line in lines]
+
+
 def test_chances_of_all_bytes_sum_to_one():
     grams, seen = np.unique(contexts.grams_of([b"abracadabra", b"abba"])[0], return_counts=True)
     context = contexts.grams_of([b"abrx"])[0][-2] >> np.uint64(8) << np.uint64(8)
